@@ -40,7 +40,7 @@ def cut_values(df: DataFrame, measure: str, k: int, largest: bool = True) -> Dat
 
 def _keep_cut(df: DataFrame, measure: str, cut: DataFrame, k: int) -> DataFrame:
     small = F.broadcast(cut) if k <= BROADCAST_K_LIMIT else cut
-    return df.join(small, measure, "left_semi")
+    return df.join(small, measure, "left_semi").select(*df.columns)
 
 
 def top_k_distinct(df: DataFrame, measure: str, k: int) -> DataFrame:
