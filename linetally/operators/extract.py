@@ -153,20 +153,23 @@ def well_formed(parsed: DataFrame, on_error: str = "drop") -> DataFrame:
 
     ``on_error='drop'`` leaves malformed lines out (collect them with
     :func:`malformed_rows`).  ``on_error='fail'`` makes the job fail on the
-    first malformed line it meets; the check sits in the row filter itself so
-    that it cannot be pruned away with an unused column.
+    first malformed line it meets.  The check sits both in the row filter and
+    in every column, so neither column pruning nor filters the optimizer
+    infers and evaluates first (such as ``payment IS NOT NULL`` below a join)
+    can skip it.
     """
     if on_error not in ON_ERROR_CHOICES:
         raise ValueError(f"on_error must be one of {ON_ERROR_CHOICES}")
     status = F.col("status")
-    if on_error == "fail":
-        keep = F.when(
-            status == MALFORMED,
-            F.raise_error(F.concat(F.lit("malformed line at "), _location(parsed))).cast("boolean"),
-        ).otherwise(status == GOOD)
-    else:
-        keep = status == GOOD
-    return parsed.filter(keep)
+    if on_error == "drop":
+        return parsed.filter(status == GOOD)
+    bad = status == MALFORMED
+    fail = F.raise_error(F.concat(F.lit("malformed line at "), _location(parsed)))
+    guarded = parsed.select(
+        *[F.when(bad, fail.cast(parsed.schema[c].dataType)).otherwise(F.col(c)).alias(c) for c in parsed.columns if c != "status"],
+        "status",
+    )
+    return guarded.filter(F.when(bad, fail.cast("boolean")).otherwise(status == GOOD))
 
 
 def malformed_rows(parsed: DataFrame, table_name: str | None = None) -> DataFrame:
