@@ -29,7 +29,10 @@ from linetally.plans.payments import payers_by_payment_of, payments_of, TOP_PAYM
 from linetally.plans.search import TOP_QUERIES_K
 from linetally.session import fresh_work_dir
 from linetally.sources.lines import LINE_SCHEMA, stream_line_table
-from linetally.streaming.store import BatchLog, add_view, upsert_view
+from linetally.streaming.store import BatchLog, add_view, ddl, upsert_view
+
+# Micro-batches between two snapshots of a result log.
+COMPACT_EVERY = 20
 
 
 @dataclass
@@ -62,9 +65,12 @@ def _finish(queries: list[StreamingQuery], continuous: bool, wait: bool = True)
 def run_keyed_counts(counts: DataFrame, keys: list[str], folders: StreamFolders, continuous: bool = False, wait: bool = True) -> list[StreamingQuery]:
     """Run a streaming count aggregation and upsert changed counts after each batch."""
     log = BatchLog(counts.sparkSession, f"{folders.store}/counts")
+    values = [c for c in counts.columns if c not in keys]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            log.compact(lambda frame: upsert_view(frame, keys, values), ddl(batch), batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
     return _finish([_start(writer, f"{folders.checkpoint}/counts", continuous)], continuous, wait)
@@ -110,6 +116,8 @@ def run_top_queries(lines: DataFrame, folders: StreamFolders, k: int = TOP_QUERI
 
     def update(batch: DataFrame, batch_id: int) -> None:
         count_log.write(batch, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            count_log.compact(lambda frame: upsert_view(frame, ["query"], ["cnt"]), "query string, cnt bigint", batch_id)
         current = upsert_view(count_log.read("query string, cnt bigint", up_to=batch_id), ["query"], ["cnt"])
         top_log.write(rank.top_k_distinct(current, "cnt", k), batch_id)
 
@@ -138,12 +146,18 @@ def run_hourly_ip_hits(lines: DataFrame, folders: StreamFolders, lateness_hours:
     clock_log = BatchLog(spark, f"{folders.store}/clock")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        hours = event_hours_of(batch)
-        on_time = hours.where(~is_late(lateness_hours))
-        hits_log.write(agg.count_by(on_time, ["ip", "hour_start"], alias="hits"), batch_id)
-        late = hours.where(is_late(lateness_hours)).select("file_name", "line_no", "ip", "event_time", "arrived_at")
-        late_log.write(late, batch_id)
-        clock_log.write(batch.agg(F.max("arrived_at").alias("max_arrived_at")), batch_id)
+        batch.persist()
+        try:
+            hours = event_hours_of(batch)
+            on_time = hours.where(~is_late(lateness_hours))
+            hits_log.write(agg.count_by(on_time, ["ip", "hour_start"], alias="hits"), batch_id)
+            late = hours.where(is_late(lateness_hours)).select("file_name", "line_no", "ip", "event_time", "arrived_at")
+            late_log.write(late, batch_id)
+            clock_log.write(batch.agg(F.max("arrived_at").alias("max_arrived_at")), batch_id)
+            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+                hits_log.compact(lambda frame: add_view(frame, ["ip", "hour_start"], "hits"), HOURLY_SCHEMA, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(update)
     return _finish([_start(writer, f"{folders.checkpoint}/hits", continuous)], continuous)
@@ -177,12 +191,16 @@ def run_top_payments(lines: DataFrame, folders: StreamFolders, k: int = TOP_PAYM
     quarantine_log = BatchLog(spark, f"{folders.store}/quarantine")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        parsed = extract.parse_payments(batch)
-        quarantine_log.write(extract.malformed_rows(parsed, "payment_lines"), batch_id)
-        fresh = extract.well_formed(parsed).select("payment", "arrived_at", "file_name", "line_no", "user_id")
-        previous = state_log.latest(PAYER_STATE_SCHEMA, before=batch_id)
-        merged = previous.unionByName(fresh)
-        state_log.write(rank.top_k_distinct(merged, "payment", k), batch_id)
+        batch.persist()
+        try:
+            parsed = extract.parse_payments(batch)
+            quarantine_log.write(extract.malformed_rows(parsed, "payment_lines"), batch_id)
+            fresh = extract.well_formed(parsed).select("payment", "arrived_at", "file_name", "line_no", "user_id")
+            previous = state_log.latest(PAYER_STATE_SCHEMA, before=batch_id)
+            merged = previous.unionByName(fresh)
+            state_log.write(rank.top_k_distinct(merged, "payment", k), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(update)
     return _finish([_start(writer, f"{folders.checkpoint}/state", continuous)], continuous)

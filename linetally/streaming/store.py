@@ -6,12 +6,14 @@ its rows into ``<root>/batches/batch_id=N`` through a staging folder that is
 renamed into place only once complete.  A replayed batch whose folder is
 already committed is skipped, so every batch lands exactly once.  Reading the
 log folds it into the current table: *upsert* logs keep the newest row per
-key, *add* logs sum increments per key.
+key, *add* logs sum increments per key.  :meth:`BatchLog.compact` folds all
+batches up to one id into a snapshot; later reads start from the newest
+snapshot, so reading stays cheap however many batches have run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,14 +50,52 @@ class BatchLog:
         publish(self.spark, path, lambda out: df.write.parquet(out), staging_parent=f"{self.root}/_staging")
         return True
 
+    def snapshot_path(self, batch_id: int) -> str:
+        return f"{self.root}/snapshots/upto={batch_id}"
+
+    def snapshot_ids(self) -> list[int]:
+        ids = []
+        for name in list_children(self.spark, f"{self.root}/snapshots"):
+            if name.startswith("upto=") and is_committed(self.spark, f"{self.root}/snapshots/{name}"):
+                ids.append(int(name.split("=", 1)[1]))
+        return sorted(ids)
+
     def read(self, schema: str, up_to: int | None = None) -> DataFrame:
-        """All committed batches (optionally only those <= ``up_to``), with ``batch_id``."""
-        ids = [i for i in self.committed_ids() if up_to is None or i <= up_to]
-        if not ids:
+        """The log up to ``up_to`` (default: all), with ``batch_id``.
+
+        Starts from the newest snapshot at or before ``up_to`` (its rows carry
+        the snapshot's batch id) and adds the batches committed after it.
+        """
+        snapshots = [i for i in self.snapshot_ids() if up_to is None or i <= up_to]
+        base = snapshots[-1] if snapshots else None
+        ids = [i for i in self.committed_ids() if (base is None or i > base) and (up_to is None or i <= up_to)]
+        frames = []
+        if base is not None:
+            snap = self.spark.read.schema(schema).parquet(self.snapshot_path(base))
+            frames.append(snap.withColumn("batch_id", F.lit(base).cast("bigint")))
+        if ids:
+            paths = [self.batch_path(i) for i in ids]
+            frame = self.spark.read.schema(schema).option("basePath", self.batches_dir).parquet(*paths)
+            frames.append(frame.withColumn("batch_id", F.col("batch_id").cast("bigint")))
+        if not frames:
             return self.spark.createDataFrame([], f"{schema}, batch_id bigint")
-        paths = [self.batch_path(i) for i in ids]
-        frame = self.spark.read.schema(schema).option("basePath", self.batches_dir).parquet(*paths)
-        return frame.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame], schema: str, up_to: int) -> bool:
+        """Fold the log up to ``up_to`` into a snapshot (rows without batch id).
+
+        ``fold`` turns the log into the current table (e.g. :func:`upsert_view`).
+        Returns False when that snapshot already exists.
+        """
+        path = self.snapshot_path(up_to)
+        if is_committed(self.spark, path):
+            return False
+        folded = fold(self.read(schema, up_to))
+        publish(self.spark, path, lambda out: folded.write.parquet(out), staging_parent=f"{self.root}/_staging")
+        return True
 
     def latest(self, schema: str, before: int | None = None) -> DataFrame:
         """The rows of the newest committed batch (optionally older than ``before``)."""
@@ -65,6 +105,11 @@ class BatchLog:
         return self.spark.read.schema(schema).parquet(self.batch_path(ids[-1]))
 
 
+def ddl(df: DataFrame) -> str:
+    """A DataFrame's schema as a DDL column list."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def upsert_view(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Newest value of each key across an upsert log."""
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))

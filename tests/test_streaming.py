@@ -36,7 +36,8 @@ def batch_lines(spark, landing):
     return read_line_table(spark, landing)
 
 
-def test_word_count_stream_resumes_without_double_counting(spark, scratch):
+def test_word_count_stream_resumes_without_double_counting(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
     landing = os.path.join(scratch, "landing")
     folders = jobs.StreamFolders.under(os.path.join(scratch, "job"))
     deliver("prose_lines", landing, 3, only=[0, 1])
@@ -46,6 +47,9 @@ def test_word_count_stream_resumes_without_double_counting(spark, scratch):
 
     deliver("prose_lines", landing, 3, only=[2])
     jobs.run_word_count(stream_line_folder(spark, landing, max_files_per_trigger=1), folders)
+    from linetally.streaming.store import BatchLog
+
+    assert BatchLog(spark, f"{folders.store}/counts").snapshot_ids() == [1]
     table = jobs.keyed_counts_table(spark, folders, ["word"], "word string, cnt bigint")
     expected = prose.word_count(spark, tables("odd"))
     assert not diff(table.collect(), expected.collect())
@@ -124,3 +128,21 @@ def test_stopped_merge_leaves_table_unchanged(spark, scratch):
     assert store.table().count() == 0
     store.merge(lines, prose.word_counts_of)
     assert not diff(store.table().collect(), prose.word_count(spark, tables("odd")).collect())
+
+
+def test_batch_log_snapshots_fold_older_batches(spark, scratch):
+    from linetally.streaming.store import BatchLog, add_view, upsert_view
+
+    log = BatchLog(spark, os.path.join(scratch, "log"))
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("a", 1)]]
+    for i, rows in enumerate(batches):
+        assert log.write(spark.createDataFrame(rows, "k string, n bigint"), i)
+    assert not log.write(spark.createDataFrame(batches[0], "k string, n bigint"), 0)
+    schema = "k string, n bigint"
+    assert log.compact(lambda f: add_view(f, ["k"], "n"), schema, 1)
+    assert sorted(map(tuple, add_view(log.read(schema), ["k"], "n").collect())) == [("a", 5), ("b", 2), ("c", 1)]
+    newest = BatchLog(spark, os.path.join(scratch, "log2"))
+    for i, rows in enumerate(batches):
+        newest.write(spark.createDataFrame(rows, schema), i)
+    newest.compact(lambda f: upsert_view(f, ["k"], ["n"]), schema, 1)
+    assert sorted(map(tuple, upsert_view(newest.read(schema), ["k"], ["n"]).collect())) == [("a", 1), ("b", 2), ("c", 1)]
