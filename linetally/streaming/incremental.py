@@ -84,3 +84,20 @@ def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFr
     store.merge(lines, word_counts_of)
     store.merge(lines, word_counts_of)
     return store.table().orderBy("word")
+
+
+def merge_ip_counts_with_history(spark: SparkSession, store_root: str, access_lines: DataFrame,
+                                 saved_lines: DataFrame) -> DataFrame:
+    """Keep one per-address count table fed by saved count files and fresh access logs.
+
+    Saved ``address<TAB>count`` files and access-log files are each merged
+    once, whenever they first appear; rerunning with the same files adds
+    nothing, and a stopped run leaves the table as it was.
+    """
+    from linetally.plans.access import ip_counts_of
+    from linetally.plans.saved_counts import merged_counts_of
+
+    store = IncrementalCounts(spark, store_root, "ip")
+    store.merge(saved_lines, merged_counts_of)
+    store.merge(access_lines, ip_counts_of)
+    return store.table()

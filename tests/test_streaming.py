@@ -146,3 +146,16 @@ def test_batch_log_snapshots_fold_older_batches(spark, scratch):
         newest.write(spark.createDataFrame(rows, schema), i)
     newest.compact(lambda f: upsert_view(f, ["k"], ["n"]), schema, 1)
     assert sorted(map(tuple, upsert_view(newest.read(schema), ["k"], ["n"]).collect())) == [("a", 1), ("b", 2), ("c", 1)]
+
+
+def test_history_merge_counts_each_file_once(spark, scratch):
+    from linetally.plans import saved_counts
+    from linetally.streaming.incremental import merge_ip_counts_with_history
+
+    access_lines = read_line_table(spark, os.path.join(tables("odd"), "access_log.parquet"))
+    saved_lines = read_line_table(spark, os.path.join(tables("odd"), "hit_counts.parquet"))
+    store = os.path.join(scratch, "store")
+    merge_ip_counts_with_history(spark, store, access_lines, saved_lines)
+    table = merge_ip_counts_with_history(spark, store, access_lines, saved_lines)
+    expected = saved_counts.ip_count_with_history(spark, tables("odd"))
+    assert not diff(table.collect(), expected.collect())
