@@ -5,4 +5,4 @@ WITH fields AS (
     SELECT *, parts[2] AS user_id, TRY_CAST(parts[3] AS INTEGER) AS payment FROM fields
     WHERE len(parts) >= 3 AND regexp_full_match(parts[3], '[+-]?[0-9]+') AND TRY_CAST(parts[3] AS INTEGER) IS NOT NULL
 )
-SELECT file_name, line_no, arrived_at, user_id, payment FROM good;
+SELECT file_name, line_no, timezone('UTC', arrived_at) AS arrived_at, user_id, payment FROM good;

@@ -9,4 +9,4 @@ WITH visible AS (
     SELECT *, TRY_CAST(rest AS INTEGER) AS score FROM texts
     WHERE regexp_full_match(rest, '[+-]?[0-9]+') AND TRY_CAST(rest AS INTEGER) IS NOT NULL
 )
-SELECT file_name, line_no, arrived_at, name, score FROM good;
+SELECT file_name, line_no, timezone('UTC', arrived_at) AS arrived_at, name, score FROM good;

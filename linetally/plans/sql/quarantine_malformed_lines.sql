@@ -26,5 +26,5 @@ WITH search AS (
     UNION ALL SELECT 'score_lines', file_name, line_no, arrived_at, line, ok, skip FROM scores
     UNION ALL SELECT 'hit_counts', file_name, line_no, arrived_at, line, ok, skip FROM saved
 )
-SELECT table_name, file_name, line_no, arrived_at, line FROM tagged
+SELECT table_name, file_name, line_no, timezone('UTC', arrived_at) AS arrived_at, line FROM tagged
 WHERE line IS NOT NULL AND NOT skip AND NOT coalesce(ok, false);
