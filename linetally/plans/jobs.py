@@ -127,3 +127,18 @@ def merge_count_tables_job(spark: SparkSession, inputs: Paths, output: str, quar
     """ip<TAB>cnt lines: saved per-address counts summed over all input files."""
     good = _parsed(spark, inputs, extract.parse_saved_counts, "hit_counts", quarantine_path, strict)
     return write_kv(agg.sum_by(good.select("ip", "cnt"), "ip", "cnt"), output, ["ip", "cnt"], ["ip"])
+
+
+def dedupe_lines_job(spark: SparkSession, table_path: str, output: str) -> str:
+    """Write one copy of each delivered line of a stored line table as a Parquet table."""
+    from linetally.sources.lines import read_line_table
+
+    lines = read_line_table(spark, table_path)
+    return write_table(lines.dropDuplicates(["file_name", "line_no"]), output)
+
+
+def quarantine_job(spark: SparkSession, tables_dir: str, output: str) -> str:
+    """Write every malformed line of the parsed tables as a Parquet table, one folder per table."""
+    from linetally.plans.quality import quarantine_malformed_lines
+
+    return write_table(quarantine_malformed_lines(spark, tables_dir), output, partition_by=["table_name"])

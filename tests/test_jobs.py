@@ -158,3 +158,17 @@ def test_line_numbers_of_text_files_are_exact(spark, scratch):
     assert len(got) == 5007
     assert all(got[("part-00.txt", i + 1)] == line for i, line in enumerate(lines))
     assert all(got[("part-01.txt", i + 1)] == lines[i] for i in range(7))
+
+
+def test_table_writing_jobs(spark, scratch):
+    from conftest import tables
+    from linetally.plans import access, quality
+
+    out = os.path.join(scratch, "dedupe")
+    jobs.dedupe_lines_job(spark, os.path.join(tables("odd"), "access_log.parquet"), out)
+    written = spark.read.parquet(out)
+    assert written.count() == access.dedupe_access_log(spark, tables("odd")).count()
+    assert written.select("file_name", "line_no").distinct().count() == written.count()
+    out = os.path.join(scratch, "quarantine")
+    jobs.quarantine_job(spark, tables("odd"), out)
+    assert spark.read.parquet(out).count() == quality.quarantine_malformed_lines(spark, tables("odd")).count()
