@@ -42,10 +42,10 @@ def last_by(df: DataFrame, key: str | Sequence[str], item: str, order_by: Sequen
     return df.groupBy(*_cols(key)).agg(F.max_by(F.col(item), F.struct(*order_by)).alias(item))
 
 
-def first_char_bucket(item: str | Column) -> Column:
-    """A bucket whose order agrees with the UTF-8 byte order of the strings."""
+def prefix_bucket(item: str | Column, chars: int = 2) -> Column:
+    """A bucket (the first characters) whose order agrees with the UTF-8 byte order of the strings."""
     c = F.col(item) if isinstance(item, str) else item
-    return F.substring(c, 1, 1)
+    return F.substring(c, 1, chars)
 
 
 def high_bits_bucket(item: str | Column, shift: int = 48) -> Column:
@@ -57,7 +57,7 @@ def high_bits_bucket(item: str | Column, shift: int = 48) -> Column:
 def collect_sorted(df: DataFrame, key: str | Sequence[str], item: str, bucket: Column, alias: str | None = None) -> DataFrame:
     """For each key, the array of its items in ascending order (repeats kept).
 
-    ``bucket`` must be monotone in ``item`` (see :func:`first_char_bucket` and
+    ``bucket`` must be monotone in ``item`` (see :func:`prefix_bucket` and
     :func:`high_bits_bucket`).  Sorting happens per (key, bucket) in parallel;
     the final step only orders the fragments of each key by bucket.
     """
@@ -72,12 +72,12 @@ def collect_sorted(df: DataFrame, key: str | Sequence[str], item: str, bucket: C
 def concat_sorted(df: DataFrame, key: str | Sequence[str], item: str, sep: str = ",", alias: str | None = None) -> DataFrame:
     """For each key, its string items joined by ``sep`` in ascending byte order.
 
-    Items are not escaped.  The join is built per (key, first character) and
+    Items are not escaped.  The join is built per (key, leading characters) and
     the sorted fragments are then concatenated, so one very common key does not
     sort all of its items in a single task.
     """
     keys = _cols(key)
-    parts = df.groupBy(*keys, first_char_bucket(item).alias("_bucket")).agg(
+    parts = df.groupBy(*keys, prefix_bucket(item).alias("_bucket")).agg(
         F.array_join(F.sort_array(F.collect_list(item)), sep).alias("_part")
     )
     merged = parts.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_bucket", "_part"))).alias("_parts"))

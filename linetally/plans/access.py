@@ -90,7 +90,7 @@ def ips_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each distinct count: how many addresses have it and which, in byte order."""
     counts = ip_counts_of(_access(spark, tables_dir))
     sizes = agg.count_by(counts, "cnt", alias="n_ips")
-    lists = agg.collect_sorted(counts, "cnt", "ip", agg.first_char_bucket("ip"), alias="ips")
+    lists = agg.collect_sorted(counts, "cnt", "ip", agg.prefix_bucket("ip"), alias="ips")
     return sizes.join(lists, "cnt").select("cnt", "n_ips", "ips").orderBy(F.desc("cnt"))
 
 
