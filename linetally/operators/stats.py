@@ -8,6 +8,7 @@ finished inside each bucket in parallel.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -112,3 +113,48 @@ def power_law_fit(counts: DataFrame, key: str = "word", cnt: str = "cnt") -> Dat
         F.regr_r2(y, x).alias("r2"),
         F.count(F.lit(1)).alias("n_words"),
     )
+
+
+def frequent_items(df: DataFrame, key: str, phi: float, eps: float, alias: str = "cnt_est") -> DataFrame:
+    """Heavy hitters with bounded memory: Misra-Gries summaries merged across tasks.
+
+    Every task keeps at most k = ceil(1/eps) counters: each Arrow batch's exact
+    item counts are added, and whenever more than k counters exist the
+    (k+1)-th largest count is subtracted from all of them and non-positive ones
+    are dropped.  The per-task summaries (at most k rows each, plus the task's
+    row count) are summed per item and reduced once more the same way.  Every
+    estimate undercounts by at most N/(k+1) < eps*N, so reporting the items
+    whose estimate reaches (phi - eps)*N returns every item with a true share
+    of at least phi and none below phi - eps.  ``key`` must be a string column.
+    """
+    import pandas as pd
+
+    k = int(math.ceil(1 / eps))
+
+    def reduce(counts: "pd.Series") -> "pd.Series":
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        kept = counts[counts > cut]
+        return kept - cut
+
+    def summarize(batches):
+        counts = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            counts = reduce(counts.add(batch[key].value_counts(), fill_value=0).astype("int64"))
+        yield pd.DataFrame({"_item": counts.index.astype(object), "_n": counts.values, "_rows": 0})
+        yield pd.DataFrame({"_item": [None], "_n": [0], "_rows": [rows]})
+
+    summaries = df.select(key).mapInPandas(summarize, "_item string, _n bigint, _rows bigint")
+    summaries = summaries.groupBy("_item").agg(F.sum("_n").alias("_n"), F.sum("_rows").alias("_rows"))
+    total = summaries.select(F.sum("_rows")).scalar()
+    items = summaries.where(F.col("_item").isNotNull())
+    cut = items.select("_n").orderBy(F.desc("_n")).limit(k + 1).agg(
+        F.when(F.count(F.lit(1)) > k, F.min("_n")).otherwise(F.lit(0)).alias("_cut")
+    ).scalar()
+    est = F.col("_n") - cut
+    threshold = Fraction(str(phi)) - Fraction(str(eps))
+    kept = items.where((est > 0) & (est * F.lit(threshold.denominator) >= total * F.lit(threshold.numerator)))
+    return kept.select(F.col("_item").alias(key), est.alias(alias))

@@ -19,6 +19,7 @@ from linetally.sources.lines import read_named_table
 TABLE = "access_log"
 BUSIEST_K = 10
 HEAVY_HITTER_PHI = 0.01
+HEAVY_HITTER_EPS = 0.001
 # Allowed lateness after the end of an event hour.
 LATENESS_HOURS = 2
 
@@ -80,10 +81,11 @@ def approx_distinct_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.approx_distinct(ips_of(_access(spark, tables_dir)), "ip", alias="n_ips_est")
 
 
-def approx_busiest_ips(spark: SparkSession, tables_dir: str, phi: float = HEAVY_HITTER_PHI) -> DataFrame:
-    """Addresses carrying at least ``phi`` of the lines."""
-    counts = ip_counts_of(_access(spark, tables_dir))
-    return stats.heavy_hitters(counts, "ip", phi).orderBy(F.desc("cnt_est"), "ip")
+def approx_busiest_ips(spark: SparkSession, tables_dir: str, phi: float = HEAVY_HITTER_PHI,
+                       eps: float = HEAVY_HITTER_EPS) -> DataFrame:
+    """Addresses carrying at least ``phi`` of the lines, with count error below ``eps``."""
+    ips = ips_of(_access(spark, tables_dir)).select("ip")
+    return stats.frequent_items(ips, "ip", phi, eps).orderBy(F.desc("cnt_est"), "ip")
 
 
 def ips_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from linetally.sources.lines import read_named_table
 TABLE = "search_log"
 TOP_QUERIES_K = 10
 HEAVY_HITTER_PHI = 0.001
+HEAVY_HITTER_EPS = 0.0001
 
 
 def queries_of(lines: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -69,7 +70,8 @@ def daily_query_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.count_by(good, ["day", "query"]).orderBy("day", "query")
 
 
-def approx_top_queries(spark: SparkSession, tables_dir: str, phi: float = HEAVY_HITTER_PHI) -> DataFrame:
-    """Queries carrying at least ``phi`` of the well-formed lines."""
-    counts = query_counts_of(_search(spark, tables_dir))
-    return stats.heavy_hitters(counts, "query", phi).orderBy(F.desc("cnt_est"), "query")
+def approx_top_queries(spark: SparkSession, tables_dir: str, phi: float = HEAVY_HITTER_PHI,
+                       eps: float = HEAVY_HITTER_EPS) -> DataFrame:
+    """Queries carrying at least ``phi`` of the well-formed lines, with count error below ``eps``."""
+    good = queries_of(_search(spark, tables_dir)).select("query")
+    return stats.frequent_items(good, "query", phi, eps).orderBy(F.desc("cnt_est"), "query")

@@ -80,3 +80,15 @@ def test_legacy_combiner_frequency_matches_brute_force(spark):
         final.setdefault(cnt, []).append(key)
     expected = sorted(((",".join(sorted(keys)), cnt) for cnt, keys in final.items()), key=lambda r: -r[1])
     assert got == expected
+
+
+def test_frequent_items_bounds_on_skewed_keys(spark):
+    from linetally.operators.stats import frequent_items
+
+    # Made-up skewed keys: a few heavy ones and thousands of singletons, in many partitions.
+    keys = [f"hot{i}" for i in range(5) for _ in range(400 * (i + 1))] + [f"k{i}" for i in range(5000)]
+    df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(6)
+    exact = Counter(keys)
+    rows = [(r.key, r.cnt_est) for r in frequent_items(df, "key", 0.05, 0.01).collect()]
+    check_heavy_hitters(rows, exact, 0.05, 0.01)
+    assert {k for k, _ in rows} >= {"hot2", "hot3", "hot4"}
