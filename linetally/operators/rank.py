@@ -24,6 +24,11 @@ def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
     return df.orderBy(*keys)
 
 
+def secondary_sort(df: DataFrame, first: str, second: str) -> DataFrame:
+    """Ascending by ``first``, then by ``second`` (duplicates kept)."""
+    return df.orderBy(first, second)
+
+
 def sort_by_measure(df: DataFrame, measure: str, descending: bool = False, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Total order by a numeric measure, then ascending by the tie-break columns."""
     first = F.desc(measure) if descending else F.asc(measure)

@@ -53,16 +53,25 @@ def ip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ip_counts_of(_access(spark, tables_dir)).orderBy("ip")
 
 
+def ip_ranking_of(counts: DataFrame, descending: bool = False, k: int | None = None) -> DataFrame:
+    """(cnt, ip) rows of a per-address count table by count, ties by address.
+
+    The default lists every address by ascending hits; ``descending=True,
+    k=10`` gives the ten busiest addresses.
+    """
+    ranked = counts.select("cnt", "ip")
+    order = [F.desc("cnt") if descending else F.asc("cnt"), F.asc("ip")]
+    return rank.top_rows(ranked, k, *order) if k is not None else ranked.orderBy(*order)
+
+
 def ip_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every address by ascending hits, count column first, ties by address."""
-    counts = ip_counts_of(_access(spark, tables_dir))
-    return rank.sort_by_measure(counts.select("cnt", "ip"), "cnt", tiebreak=["ip"])
+    return ip_ranking_of(ip_counts_of(_access(spark, tables_dir)))
 
 
 def busiest_ips(spark: SparkSession, tables_dir: str, k: int = BUSIEST_K) -> DataFrame:
     """The ``k`` busiest addresses, most hits first, ties by address."""
-    counts = ip_counts_of(_access(spark, tables_dir))
-    return rank.top_rows(counts.select("cnt", "ip"), k, F.desc("cnt"), F.asc("ip"))
+    return ip_ranking_of(ip_counts_of(_access(spark, tables_dir)), descending=True, k=k)
 
 
 def extract_ips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,3 +113,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
 def read_kv(spark: SparkSession, path: str) -> DataFrame:
     """Read text written by the kv writers back as raw lines (column ``line``)."""
     return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def read_counts(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
+    """Load saved ``key<TAB>count`` text (as written by :func:`write_kv`) as (key, cnt).
+
+    The count must be a signed 64-bit integer; a malformed line fails the read
+    unless ``on_error='drop'``.  Keys holding a tab or line break do not
+    survive the text format.
+    """
+    from linetally.operators.extract import parse_saved_counts, well_formed
+    from linetally.sources.lines import read_lines
+
+    parsed = well_formed(parse_saved_counts(read_lines(spark, path)), on_error)
+    return parsed.select(F.col("ip").alias("key"), "cnt")

@@ -172,3 +172,14 @@ def test_table_writing_jobs(spark, scratch):
     out = os.path.join(scratch, "quarantine")
     jobs.quarantine_job(spark, tables("odd"), out)
     assert spark.read.parquet(out).count() == quality.quarantine_malformed_lines(spark, tables("odd")).count()
+
+
+def test_counts_round_trip_through_text(spark, scratch):
+    from linetally.sources.sinks import read_counts, write_kv
+
+    # Made-up keys, none holding a tab or line break.
+    rows = [("10.0.0.2", 3), ("", 2), ("a b", 9223372036854775807), ("ß", -4)]
+    df = spark.createDataFrame(rows, "key string, cnt bigint")
+    out = os.path.join(scratch, "counts")
+    write_kv(df, out, ["key", "cnt"], ["key"])
+    assert sorted(map(tuple, read_counts(spark, out).collect())) == sorted(rows)
