@@ -121,11 +121,23 @@ def late_access_lines(spark: SparkSession, tables_dir: str, lateness_hours: int
     )
 
 
-def dedupe_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One copy of each delivered line.
+def dedupe_lines_of(lines: DataFrame) -> DataFrame:
+    """One copy of each delivered line of a line table.
 
     Copies of a line share (file_name, line_no) and are identical in every
-    column, so de-duplicating on that narrow key is exact; each task drops its
-    own copies before the shuffle.
+    column.  Only the narrow key columns are shuffled to find the keys seen
+    more than once; lines of files delivered once pass straight through, and
+    only the repeated keys' rows are de-duplicated.  When few files are
+    redelivered, the repeated-key table is small and adaptive execution
+    broadcasts it, so the wide line text is never shuffled.
     """
-    return _access(spark, tables_dir).dropDuplicates(["file_name", "line_no"])
+    keys = ["file_name", "line_no"]
+    repeated = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(*keys)
+    single = lines.join(repeated, keys, "left_anti")
+    copies = lines.join(repeated, keys, "left_semi").dropDuplicates(keys)
+    return single.unionByName(copies).select(*lines.columns)
+
+
+def dedupe_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of each delivered access-log line."""
+    return dedupe_lines_of(_access(spark, tables_dir))

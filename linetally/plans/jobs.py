@@ -131,10 +131,10 @@ def merge_count_tables_job(spark: SparkSession, inputs: Paths, output: str, quar
 
 def dedupe_lines_job(spark: SparkSession, table_path: str, output: str) -> str:
     """Write one copy of each delivered line of a stored line table as a Parquet table."""
+    from linetally.plans.access import dedupe_lines_of
     from linetally.sources.lines import read_line_table
 
-    lines = read_line_table(spark, table_path)
-    return write_table(lines.dropDuplicates(["file_name", "line_no"]), output)
+    return write_table(dedupe_lines_of(read_line_table(spark, table_path)), output)
 
 
 def quarantine_job(spark: SparkSession, tables_dir: str, output: str) -> str:
