@@ -6,9 +6,9 @@ an output folder.  Outputs are published atomically (see
 job stopped midway leaves no output, so rerunning it gives the same result.
 
 Parsing jobs can write their malformed lines, with file name and line
-number, to a quarantine table.  In strict mode (the default, as in the
-original jobs) any malformed line fails the job before any output is
-published; ``strict=False`` leaves malformed lines out instead.
+number, to a quarantine table.  In strict mode (the default) any malformed
+line fails the job before any output is published; ``strict=False`` leaves
+malformed lines out instead.
 """
 
 from __future__ import annotations
