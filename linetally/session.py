@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -37,12 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     so they survive the loss of any executor.  The setting is read from the
     session; there is no machine-local fallback.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    context_dir = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    if context_dir is None:
+        # DataFrame.checkpoint() writes under the context's folder; use the setting.
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

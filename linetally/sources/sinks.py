@@ -76,10 +76,17 @@ def kv_line(columns: Sequence[str | Column], sep: str = "\t") -> Column:
 def ordered_kv(df: DataFrame, columns: Sequence[str], order_by: Sequence[Column | str], sep: str = "\t") -> DataFrame:
     """One text column holding the rows in total order, in a single partition.
 
-    The sort is a parallel range-partitioned sort; the final ``coalesce(1)``
-    only concatenates the sorted ranges in order for the single output file.
+    The rows are sorted by a parallel range-partitioned sort and materialized
+    in the shared checkpoint folder; only then are the sorted ranges
+    concatenated, in order, into one partition for the single output file.
+    Without the checkpoint the single-partition step would pull the whole sort
+    into one task.
     """
-    return df.orderBy(*order_by).select(kv_line(columns, sep)).coalesce(1)
+    from linetally.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    ranges = df.orderBy(*order_by).select(kv_line(columns, sep)).checkpoint(eager=True)
+    return ranges.coalesce(1)
 
 
 def write_kv(df: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[Column | str], sep: str = "\t") -> str:
