@@ -89,3 +89,21 @@ def test_order_dependent_results_ignore_partitioning(spark):
         "file_name", "line_no", "arrived_at", "concat('n', line_no, ' ', line_no % 5) AS line")).collect())
     assert by_one == by_many
     assert sorted(r.name for r in by_one) == sorted(f"n{36 + i}" for i in range(5))
+
+
+def test_strict_mode_fails_even_when_no_parsed_column_is_used(spark):
+    import pytest
+
+    # Made-up search lines; the second has only two fields.
+    df = spark.createDataFrame([(1, "a\tb\t[q]"), (2, "a\tb")], "line_no long, line string")
+    with pytest.raises(Exception, match="malformed line"):
+        extract.well_formed(extract.parse_queries(df), "fail").count()
+    assert extract.well_formed(extract.parse_queries(df), "drop").count() == 1
+
+
+def test_ranking_directions(spark):
+    from linetally.plans.access import ip_ranking_of
+
+    counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "ip string, cnt long")
+    assert [tuple(r) for r in ip_ranking_of(counts).collect()] == [(1, "d"), (2, "a"), (2, "b"), (5, "c")]
+    assert [tuple(r) for r in ip_ranking_of(counts, descending=True, k=2).collect()] == [(5, "c"), (2, "a")]
