@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import (
+    WHITESPACE_RUN,
     as_column,
     checked_int,
     checked_long,
@@ -199,8 +200,6 @@ def upper_words(df: DataFrame, col: str = "line", keep: tuple[str, ...] = ()) ->
 
 def whitespace_words(df: DataFrame, col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per maximal run of characters other than space, tab, LF, CR and FF."""
-    from linetally.functions.text import WHITESPACE_RUN
-
     words = df.select(*keep, F.explode(F.split(F.col(col), WHITESPACE_RUN)).alias("word"))
     return words.filter(F.length("word") > 0)
 

@@ -18,14 +18,14 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators import extract
-from linetally.plans.access import ip_counts_of
+from linetally.operators import aggregate as agg
+from linetally.operators import extract, rank
+from linetally.plans.access import dedupe_lines_of, ip_counts_of
 from linetally.plans.payments import payers_by_payment_of
 from linetally.plans.prose import SHARDS, word_counts_of, words_by_frequency_of
-from linetally.operators import aggregate as agg
-from linetally.operators import rank
+from linetally.plans.quality import quarantine_malformed_lines
 from linetally.plans.scores import EXTREME_K
-from linetally.sources.lines import INPUT_ORDER, read_lines
+from linetally.sources.lines import INPUT_ORDER, read_line_table, read_lines
 from linetally.sources.sinks import is_committed, write_kv, write_kv_sharded, write_table
 
 Paths = str | Iterable[str]
@@ -131,14 +131,9 @@ def merge_count_tables_job(spark: SparkSession, inputs: Paths, output: str, quar
 
 def dedupe_lines_job(spark: SparkSession, table_path: str, output: str) -> str:
     """Write one copy of each delivered line of a stored line table as a Parquet table."""
-    from linetally.plans.access import dedupe_lines_of
-    from linetally.sources.lines import read_line_table
-
     return write_table(dedupe_lines_of(read_line_table(spark, table_path)), output)
 
 
 def quarantine_job(spark: SparkSession, tables_dir: str, output: str) -> str:
     """Write every malformed line of the parsed tables as a Parquet table, one folder per table."""
-    from linetally.plans.quality import quarantine_malformed_lines
-
     return write_table(quarantine_malformed_lines(spark, tables_dir), output, partition_by=["table_name"])
