@@ -138,12 +138,16 @@ def run_hourly_ip_hits(lines: DataFrame, folders: StreamFolders, lateness_hours:
     allowed lateness, a rule of the row alone, so the result does not depend
     on how rows fall into batches.  The arrival clock (largest arrival time
     seen) is logged per batch; an hour is final once the clock has passed its
-    end plus the allowed lateness.
+    end plus the allowed lateness, and the batch that moves the clock past it
+    writes the hour's final counts to the ``final`` log.  Finality assumes
+    files are delivered in arrival order.
     """
     spark = lines.sparkSession
     hits_log = BatchLog(spark, f"{folders.store}/hits")
     late_log = BatchLog(spark, f"{folders.store}/late")
     clock_log = BatchLog(spark, f"{folders.store}/clock")
+    final_log = BatchLog(spark, f"{folders.store}/final")
+    window = F.make_dt_interval(F.lit(0), F.lit(1 + lateness_hours))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -156,6 +160,12 @@ def run_hourly_ip_hits(lines: DataFrame, folders: StreamFolders, lateness_hours:
             clock_log.write(batch.agg(F.max("arrived_at").alias("max_arrived_at")), batch_id)
             if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
                 hits_log.compact(lambda frame: add_view(frame, ["ip", "hour_start"], "hits"), HOURLY_SCHEMA, batch_id)
+            clocks = clock_log.read(CLOCK_SCHEMA, up_to=batch_id)
+            before = clocks.where(F.col("batch_id") < batch_id).select(F.max("max_arrived_at")).scalar()
+            now = clocks.select(F.max("max_arrived_at")).scalar()
+            end = F.col("hour_start") + window
+            current = add_view(hits_log.read(HOURLY_SCHEMA, up_to=batch_id), ["ip", "hour_start"], "hits")
+            final_log.write(current.where((end < now) & F.coalesce(end >= before, F.lit(True))), batch_id)
         finally:
             batch.unpersist()
 

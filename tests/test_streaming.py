@@ -102,6 +102,8 @@ def test_hourly_stream_separates_late_lines(spark, scratch):
     assert not diff(hits.collect(), agg.count_by(on_time, ["ip", "hour_start"], alias="hits").collect())
     closed = jobs.closed_hours(spark, folders).collect()
     assert 0 < len(closed) <= hits.count()
+    final = spark.read.parquet(os.path.join(folders.store, "final", "batches")).drop("batch_id")
+    assert not diff(final.collect(), closed)
 
 
 def test_incremental_merge_counts_each_file_once(spark, scratch):
