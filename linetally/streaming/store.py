@@ -35,12 +35,16 @@ class BatchLog:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.batches_dir}/batch_id={batch_id}"
 
-    def committed_ids(self) -> list[int]:
-        ids = []
-        for name in list_children(self.spark, self.batches_dir):
-            if name.startswith("batch_id=") and is_committed(self.spark, f"{self.batches_dir}/{name}"):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
+    def committed_ids(self, after: int | None = None, up_to: int | None = None) -> list[int]:
+        """Ids of the committed batches in (``after``, ``up_to``].
+
+        The folder is listed once; only batches in the range are checked for
+        their commit marker, so reads after a snapshot stay cheap.
+        """
+        names = [n for n in list_children(self.spark, self.batches_dir) if n.startswith("batch_id=")]
+        ids = sorted(int(n.split("=", 1)[1]) for n in names)
+        ids = [i for i in ids if (after is None or i > after) and (up_to is None or i <= up_to)]
+        return [i for i in ids if is_committed(self.spark, self.batch_path(i))]
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Write one batch exactly once; returns False when it was already committed."""
@@ -68,7 +72,7 @@ class BatchLog:
         """
         snapshots = [i for i in self.snapshot_ids() if up_to is None or i <= up_to]
         base = snapshots[-1] if snapshots else None
-        ids = [i for i in self.committed_ids() if (base is None or i > base) and (up_to is None or i <= up_to)]
+        ids = self.committed_ids(after=base, up_to=up_to)
         frames = []
         if base is not None:
             snap = self.spark.read.schema(schema).parquet(self.snapshot_path(base))
@@ -99,10 +103,12 @@ class BatchLog:
 
     def latest(self, schema: str, before: int | None = None) -> DataFrame:
         """The rows of the newest committed batch (optionally older than ``before``)."""
-        ids = [i for i in self.committed_ids() if before is None or i < before]
-        if not ids:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.batch_path(ids[-1]))
+        names = [n for n in list_children(self.spark, self.batches_dir) if n.startswith("batch_id=")]
+        ids = sorted((int(n.split("=", 1)[1]) for n in names), reverse=True)
+        for i in ids:
+            if (before is None or i < before) and is_committed(self.spark, self.batch_path(i)):
+                return self.spark.read.schema(schema).parquet(self.batch_path(i))
+        return self.spark.createDataFrame([], schema)
 
 
 def ddl(df: DataFrame) -> str:
