@@ -25,6 +25,7 @@ from linetally.plans.payments import payers_by_payment_of
 from linetally.plans.prose import SHARDS, word_counts_of, words_by_frequency_of
 from linetally.plans.quality import quarantine_malformed_lines
 from linetally.plans.scores import EXTREME_K
+from linetally.session import checkpoint_root
 from linetally.sources.lines import INPUT_ORDER, read_line_table, read_lines
 from linetally.sources.sinks import is_committed, write_kv, write_kv_sharded, write_table
 
@@ -86,7 +87,11 @@ def ip_ranking_job(spark: SparkSession, inputs: Paths, output: str) -> tuple[str
     survive.
     """
     ranking_path = output.rstrip("/") + "-2"
-    counts = ip_counts_of(read_lines(spark, inputs))
+    if is_committed(spark, output) and is_committed(spark, ranking_path):
+        return output, ranking_path
+    # Count once: both outputs read the checkpointed counts, not the logs again.
+    checkpoint_root(spark)
+    counts = ip_counts_of(read_lines(spark, inputs)).checkpoint(eager=True)
     if not is_committed(spark, output):
         write_kv(counts, output, ["ip", "cnt"], ["ip"])
     if not is_committed(spark, ranking_path):
