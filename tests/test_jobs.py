@@ -183,3 +183,14 @@ def test_counts_round_trip_through_text(spark, scratch):
     out = os.path.join(scratch, "counts")
     write_kv(df, out, ["key", "cnt"], ["key"])
     assert sorted(map(tuple, read_counts(spark, out).collect())) == sorted(rows)
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from linetally.__main__ import main, parse_args
+
+    inputs = write_inputs(scratch, [["b a", "a"]])
+    out = os.path.join(scratch, "out")
+    assert main(["word_count", *inputs, out]) == out
+    assert output_lines(out) == ["A\t2", "B\t1"]
+    args = parse_args(["top_payments", "--k", "3", "--lenient", "in1", "in2", "out"])
+    assert (args.k, args.lenient, args.paths) == (3, True, ["in1", "in2", "out"])
