@@ -74,15 +74,13 @@ class IncrementalCounts:
 def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the prose files into a fresh stored word-count table and return it.
 
-    The merge runs twice: the second run finds every file recorded and adds
-    nothing, as a scheduled rerun would.
+    Later runs over the same store add only files delivered since; a rerun
+    over the same files adds nothing.
     """
     from linetally.plans.prose import word_counts_of
 
     store = IncrementalCounts(spark, fresh_work_dir(spark, "word-count-merge"), "word")
-    lines = read_named_table(spark, tables_dir, "prose_lines")
-    store.merge(lines, word_counts_of)
-    store.merge(lines, word_counts_of)
+    store.merge(read_named_table(spark, tables_dir, "prose_lines"), word_counts_of)
     return store.table().orderBy("word")
 
 
