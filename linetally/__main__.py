@@ -18,6 +18,8 @@ from linetally.session import build_session
 PARSING_JOBS = {
     "query_count": jobs.query_count_job,
     "sorted_distinct_pairs": jobs.sorted_distinct_pairs_job,
+    "sorted_pairs_with_duplicates": jobs.sorted_pairs_with_duplicates_job,
+    "payers_by_payment": jobs.payers_by_payment_job,
     "rank_saved_counts": jobs.rank_saved_counts_job,
     "merge_count_tables": jobs.merge_count_tables_job,
 }

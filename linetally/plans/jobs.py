@@ -72,6 +72,13 @@ def sorted_distinct_pairs_job(spark: SparkSession, inputs: Paths, output: str, q
     return write_kv(agg.distinct_rows(good, ["k1", "k2"]), output, ["k1", "k2"], ["k1", "k2"])
 
 
+def sorted_pairs_with_duplicates_job(spark: SparkSession, inputs: Paths, output: str,
+                                     quarantine_path: str | None = None, strict: bool = True) -> str:
+    """k1<TAB>k2 lines: every well-formed pair, duplicates kept, in signed 64-bit order."""
+    good = _parsed(spark, inputs, extract.parse_pairs, "pair_lines", quarantine_path, strict)
+    return write_kv(good.select("k1", "k2"), output, ["k1", "k2"], ["k1", "k2"])
+
+
 def ip_count_job(spark: SparkSession, inputs: Paths, output: str) -> str:
     """ip<TAB>cnt lines in address byte order from access logs."""
     return write_kv(ip_counts_of(read_lines(spark, inputs)), output, ["ip", "cnt"], ["ip"])
@@ -111,6 +118,13 @@ def top_payments_job(spark: SparkSession, inputs: Paths, output: str, k: int = 5
     return write_kv(payers_by_payment_of(picked), output, ["users", "payment"], [order])
 
 
+def payers_by_payment_job(spark: SparkSession, inputs: Paths, output: str, quarantine_path: str | None = None,
+                          strict: bool = True) -> str:
+    """users<TAB>payment lines for every distinct payment, largest first, payers in input order."""
+    good = _parsed(spark, inputs, extract.parse_payments, "payment_lines", quarantine_path, strict)
+    return write_kv(payers_by_payment_of(good), output, ["users", "payment"], [F.desc("payment")])
+
+
 def extreme_scores_job(spark: SparkSession, inputs: Paths, output: str, k: int = EXTREME_K, largest: bool = False,
                        quarantine_path: str | None = None, strict: bool = True) -> str:
     """name<TAB>score lines for the ``k`` smallest (or largest) distinct scores, highest first."""

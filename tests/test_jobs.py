@@ -68,6 +68,12 @@ CASES = [
     ("extreme_scores_two_files", jobs.extreme_scores_job,
      [["y 1"], ["x 1"]],
      ["x\t1"]),
+    ("sorted_pairs_with_duplicates", jobs.sorted_pairs_with_duplicates_job,
+     [["3 3", "3 1", "10 2", "3 1", "-1 5", "2 +7 extra"]],
+     ["-1\t5", "2\t7", "3\t1", "3\t1", "3\t3", "10\t2"]),
+    ("payers_by_payment", jobs.payers_by_payment_job,
+     [["1,u9,500,p1", "2,u2,900,p2", "3,u1,500,p3"], ["4,u1,500,p1", "5,,100"]],
+     ["u2\t900", "u9,u1,u1\t500", "\t100"]),
     ("merge_count_tables", jobs.merge_count_tables_job,
      [["a\t2", "b\t3"], ["a\t5", "\t1"]],
      ["\t1", "a\t7", "b\t3"]),
