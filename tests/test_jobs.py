@@ -29,6 +29,8 @@ def output_lines(folder: str) -> list[str]:
     return lines
 
 
+# All input lines below are made up for the tests; each case pins one rule
+# (case folding, separators, brackets, signs, 64-bit order, ties, input order).
 CASES = [
     ("word_count", jobs.word_count_job,
      [["the cat  The", " a\tb cat\t", "", "cat, straße"]],
@@ -88,6 +90,7 @@ def test_job_output_is_exact_and_ordered(spark, scratch, name, job, files, expec
     assert output_lines(out) == expected
 
 
+# Made-up malformed lines: each must fail a strict job on its own.
 MALFORMED = [
     (jobs.query_count_job, ["t1\tu1\t[a]"], ["", "a\tb", "a\tb\t"]),
     (jobs.sorted_distinct_pairs_job, ["1 2"], ["", "1", "1  2", "1\t2", "1 2\t", " 1 2", "1 2.0"]),
