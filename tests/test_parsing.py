@@ -107,3 +107,23 @@ def test_ranking_directions(spark):
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "ip string, cnt long")
     assert [tuple(r) for r in ip_ranking_of(counts).collect()] == [(1, "d"), (2, "a"), (2, "b"), (5, "c")]
     assert [tuple(r) for r in ip_ranking_of(counts, descending=True, k=2).collect()] == [(5, "c"), (2, "a")]
+
+
+WORDS = st.lists(st.text(st.sampled_from(["a", "b", "B", "ß", "é", "😀", "中", ",", "\x01", "z"]), min_size=1, max_size=4),
+                 min_size=1, max_size=80)
+
+
+@settings(max_examples=8, deadline=None)
+@given(WORDS)
+def test_two_level_lists_follow_utf8_byte_order(spark, words):
+    from linetally.operators import aggregate as agg
+
+    # Made-up words grouped under a few keys.
+    rows = [(i % 3, w) for i, w in enumerate(words)]
+    df = spark.createDataFrame(rows, "k int, w string")
+    joined = {r.k: r.w for r in agg.concat_sorted(df, "k", "w").collect()}
+    arrays = {r.k: r.w for r in agg.collect_sorted(df, "k", "w", agg.prefix_bucket("w")).collect()}
+    for key in {k for k, _ in rows}:
+        expected = sorted((w for k, w in rows if k == key), key=lambda w: w.encode("utf-8"))
+        assert arrays[key] == expected
+        assert joined[key] == ",".join(expected)
