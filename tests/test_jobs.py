@@ -203,3 +203,14 @@ def test_command_line_runs_a_job(spark, scratch):
     assert output_lines(out) == ["A\t2", "B\t1"]
     args = parse_args(["top_payments", "--k", "3", "--lenient", "in1", "in2", "out"])
     assert (args.k, args.lenient, args.paths) == (3, True, ["in1", "in2", "out"])
+
+
+def test_text_lines_split_on_any_line_break_and_repair_bytes(spark, scratch):
+    from linetally.sources.lines import read_lines
+
+    path = os.path.join(scratch, "raw.txt")
+    # Made-up bytes: a byte-order mark, three line-break styles and one invalid byte.
+    with open(path, "wb") as f:
+        f.write(b"\xef\xbb\xbfa b\r\nc\rd\xff\ne\n")
+    rows = sorted((r.line_no, r.line) for r in read_lines(spark, path).collect())
+    assert rows == [(1, "a b"), (2, "c"), (3, "d�"), (4, "e")]
