@@ -24,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linetally.operators import aggregate as agg
 from linetally.operators import extract, rank
-from linetally.plans.access import event_hours_of, ips_of, is_late, LATENESS_HOURS
-from linetally.plans.payments import payers_by_payment_of, payments_of, TOP_PAYMENTS_K
+from linetally.plans.access import LATENESS_HOURS, event_hours_of, ips_of, is_late
+from linetally.plans.payments import TOP_PAYMENTS_K, payers_by_payment_of
 from linetally.plans.search import TOP_QUERIES_K
 from linetally.session import fresh_work_dir
 from linetally.sources.lines import LINE_SCHEMA, stream_line_table
