@@ -122,10 +122,11 @@ def frequent_items(df: DataFrame, key: str, phi: float, eps: float, alias: str =
     item counts are added, and whenever more than k counters exist the
     (k+1)-th largest count is subtracted from all of them and non-positive ones
     are dropped.  The per-task summaries (at most k rows each, plus the task's
-    row count) are summed per item and reduced once more the same way.  Every
-    estimate undercounts by at most N/(k+1) < eps*N, so reporting the items
-    whose estimate reaches (phi - eps)*N returns every item with a true share
-    of at least phi and none below phi - eps.  ``key`` must be a string column.
+    row count) are summed per item, checkpointed, and reduced once more the
+    same way.  Every estimate undercounts by at most N/(k+1) < eps*N, so
+    reporting the items whose estimate reaches (phi - eps)*N returns every
+    item with a true share of at least phi and none below phi - eps.  ``key``
+    must be a string column.
     """
     import pandas as pd
 
@@ -147,8 +148,14 @@ def frequent_items(df: DataFrame, key: str, phi: float, eps: float, alias: str =
         yield pd.DataFrame({"_item": counts.index.astype(object), "_n": counts.values, "_rows": 0})
         yield pd.DataFrame({"_item": [None], "_n": [0], "_rows": [rows]})
 
+    from linetally.session import checkpoint_root
+
     summaries = df.select(key).mapInPandas(summarize, "_item string, _n bigint, _rows bigint")
     summaries = summaries.groupBy("_item").agg(F.sum("_n").alias("_n"), F.sum("_rows").alias("_rows"))
+    # The merged summaries feed the total, the cut and the result: materialize
+    # them once in the shared checkpoint folder instead of scanning three times.
+    checkpoint_root(df.sparkSession)
+    summaries = summaries.checkpoint(eager=True)
     total = summaries.select(F.sum("_rows")).scalar()
     items = summaries.where(F.col("_item").isNotNull())
     cut = items.select("_n").orderBy(F.desc("_n")).limit(k + 1).agg(
