@@ -17,10 +17,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linetally.session import checkpoint_root
+
 LINE_COLUMNS = ["file_name", "line_no", "arrived_at", "line"]
 LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line string"
 INPUT_ORDER = ["arrived_at", "file_name", "line_no"]
 
+# Largest number of scan splits whose offsets are broadcast (about 100 bytes each).
+BROADCAST_SPLITS_LIMIT = 2_000_000
+
 
 def _as_list(paths: str | Iterable[str]) -> list[str]:
     # A comma-separated string is not split by Spark; callers pass a list.
@@ -34,8 +39,10 @@ def read_lines(spark: SparkSession, paths: str | Iterable[str], repair_utf8: boo
     computed without moving lines between tasks: each scan split counts its
     lines, a running total over the splits of each file gives the split's
     offset, and each line adds its position inside the split.  Only the small
-    per-split table is aggregated and joined back, so a file of any size is
-    numbered in parallel.  With ``repair_utf8`` invalid bytes become U+FFFD.
+    per-split table is aggregated; it is checkpointed in the shared folder and
+    broadcast back (up to :data:`BROADCAST_SPLITS_LIMIT` splits), so a file of
+    any size is numbered in parallel without shuffling its lines.  With
+    ``repair_utf8`` invalid bytes become U+FFFD.
     """
     raw = spark.read.text(_as_list(paths)).select(
         (F.make_valid_utf8("value") if repair_utf8 else F.col("value")).alias("line"),
@@ -49,10 +56,14 @@ def read_lines(spark: SparkSession, paths: str | Iterable[str], repair_utf8: boo
     )
     earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
-    numbered = raw.join(
-        splits.select("file_name", "block_start", "first_row", "lines_before"),
-        ["file_name", "block_start"],
-    )
+    splits = splits.select("file_name", "block_start", "first_row", "lines_before")
+    # One row per scan split: materialize it once, and ship it to every task
+    # when its size allows, so the lines themselves are never shuffled.
+    checkpoint_root(spark)
+    splits = splits.checkpoint(eager=True)
+    if splits.count() <= BROADCAST_SPLITS_LIMIT:
+        splits = F.broadcast(splits)
+    numbered = raw.join(splits, ["file_name", "block_start"])
     return numbered.select(
         "file_name",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row") + 1).alias("line_no"),
