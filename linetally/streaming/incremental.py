@@ -16,11 +16,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.session import fresh_work_dir
+from linetally.session import checkpoint_root, fresh_work_dir
 from linetally.sources.lines import read_named_table
 from linetally.sources.sinks import is_committed, list_children, publish
 
 
+# Largest number of new file names shipped to every task as a broadcast.
+BROADCAST_FILES_LIMIT = 1_000_000
+
+
 class IncrementalCounts:
     """A keyed count table fed by whole files, each merged exactly once."""
 
@@ -55,10 +59,16 @@ class IncrementalCounts:
         ``count`` turns a line table into (key, cnt) increments.  Returns the
         new run number, or None when there was nothing new.
         """
-        fresh = lines.join(self.merged_files(), "file_name", "left_anti")
-        files = fresh.select("file_name").distinct()
-        if files.isEmpty():
+        # Work out the new file names on the narrow file_name column alone and
+        # materialize them; the lines are then filtered against that list,
+        # broadcast while it is small, so the line text is not shuffled.
+        checkpoint_root(self.spark)
+        files = lines.select("file_name").distinct().join(self.merged_files(), "file_name", "left_anti")
+        files = files.checkpoint(eager=True)
+        n_files = files.count()
+        if n_files == 0:
             return None
+        fresh = lines.join(F.broadcast(files) if n_files <= BROADCAST_FILES_LIMIT else files, "file_name", "left_semi")
         runs = self._runs()
         run = (runs[-1] + 1) if runs else 1
         increments = count(fresh)
