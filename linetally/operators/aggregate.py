@@ -54,11 +54,25 @@ def high_bits_bucket(item: str | Column, shift: int = 48) -> Column:
     return F.shiftright(c.cast("bigint"), shift)
 
 
+def log_bucket(item: str | Column, per_octave: int = 64) -> Column:
+    """A bucket whose order agrees with numeric order, ``per_octave`` buckets per power of two.
+
+    Zero is bucket 0, positive values count up from 1 and negative values down
+    from -1.  Every step (conversion to double, log2, scaling, floor) is
+    monotone, so the buckets never contradict the values' order, and values of
+    any range spread over many buckets.
+    """
+    c = (F.col(item) if isinstance(item, str) else item).cast("double")
+    up = F.floor(F.log2(c) * per_octave).cast("bigint")
+    down = F.floor(F.log2(-c) * per_octave).cast("bigint")
+    return F.when(c > 0, up + 1).when(c < 0, -down - 1).otherwise(F.lit(0).cast("bigint"))
+
+
 def collect_sorted(df: DataFrame, key: str | Sequence[str], item: str, bucket: Column, alias: str | None = None) -> DataFrame:
     """For each key, the array of its items in ascending order (repeats kept).
 
-    ``bucket`` must be monotone in ``item`` (see :func:`prefix_bucket` and
-    :func:`high_bits_bucket`).  Sorting happens per (key, bucket) in parallel;
+    ``bucket`` must be monotone in ``item`` (see :func:`prefix_bucket`,
+    :func:`log_bucket` and :func:`high_bits_bucket`).  Sorting happens per (key, bucket) in parallel;
     the final step only orders the fragments of each key by bucket.
     """
     keys = _cols(key)

@@ -50,5 +50,5 @@ def pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def second_keys_per_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each first number, its distinct second numbers in ascending order."""
     distinct = agg.distinct_rows(pairs_of(_pairs(spark, tables_dir)), ["k1", "k2"])
-    lists = agg.collect_sorted(distinct, "k1", "k2", agg.high_bits_bucket("k2"), alias="k2s")
+    lists = agg.collect_sorted(distinct, "k1", "k2", agg.log_bucket("k2"), alias="k2s")
     return lists.select("k1", F.size("k2s").cast("bigint").alias("n"), "k2s").orderBy("k1")

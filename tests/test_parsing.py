@@ -127,3 +127,16 @@ def test_two_level_lists_follow_utf8_byte_order(spark, words):
         expected = sorted((w for k, w in rows if k == key), key=lambda w: w.encode("utf-8"))
         assert arrays[key] == expected
         assert joined[key] == ",".join(expected)
+
+
+def test_log_buckets_follow_signed_64_bit_order(spark):
+    from linetally.operators import aggregate as agg
+
+    values = sorted({0, 1, -1, 2 ** 63 - 1, -(2 ** 63), 4294967296, -4294967296}
+                    | {s * (2 ** e + d) for e in range(0, 63) for d in (-1, 0, 1) for s in (1, -1)
+                       if -(2 ** 63) <= s * (2 ** e + d) < 2 ** 63})
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    rows = sorted(df.select("v", agg.log_bucket("v").alias("b")).collect())
+    buckets = [r.b for r in rows]
+    assert buckets == sorted(buckets)
+    assert len(set(buckets)) > 200
