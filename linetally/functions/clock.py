@@ -11,22 +11,25 @@ from linetally.functions.text import as_column
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 # The first bracketed [dd/Mon/yyyy:HH:MM:SS +0000] of a line.
-CLF_TIME = r"\[([0-9]{2}/(?:" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) \+0000\]"
-CLF_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
+CLF_TIME = r"\[([0-9]{2}/(?:" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} \+0000)\]"
+CLF_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def clf_event_time(col: str | Column) -> Column:
-    """UTC timestamp of the first common-log-format time of a line.
+    """Instant of the first common-log-format time of a line.
 
     NULL when the line has none, or when it does not name a real date and time
-    (31/Nov, hour 24 and the like).  The session time zone must be UTC.
+    (31/Nov, hour 24 and the like).  The +0000 offset is parsed with the time,
+    so the instant does not depend on the session time zone.
     """
     text = F.regexp_extract(as_column(col), CLF_TIME, 1)
     return F.when(text != "", F.try_to_timestamp(text, F.lit(CLF_FORMAT)))
 
 
 def hour_start(ts: str | Column) -> Column:
-    return F.date_trunc("hour", as_column(ts))
+    """The instant truncated to its UTC hour, whatever the session time zone."""
+    seconds = F.unix_seconds(as_column(ts))
+    return F.timestamp_seconds(F.floor(seconds / F.lit(3600)) * 3600)
 
 
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:

@@ -140,3 +140,24 @@ def test_log_buckets_follow_signed_64_bit_order(spark):
     buckets = [r.b for r in rows]
     assert buckets == sorted(buckets)
     assert len(set(buckets)) > 200
+
+
+def test_event_hours_do_not_depend_on_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from linetally.functions.clock import clf_event_time, hour_start
+
+    # Made-up access lines: a valid time, an impossible date and no time at all.
+    df = spark.createDataFrame(
+        [("1.2.3.4 - - [01/Nov/2026:00:19:01 +0000] x",), ("1.2.3.4 - - [31/Nov/2026:00:19:01 +0000] x",), ("x",)],
+        "line string",
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        rows = df.select(
+            F.unix_seconds(clf_event_time("line")).alias("t"), F.unix_seconds(hour_start(clf_event_time("line"))).alias("h")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [(r.t, r.h) for r in rows] == [(1793492341, 1793491200), (None, None), (None, None)]
