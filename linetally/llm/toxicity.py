@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.tables import drop_documents, read_corpus_table
-from linetally.llm.words import LETTER_OR_DIGIT, TextSlice, find_words, text_slices
+from linetally.llm.words import LETTER_OR_DIGIT, TextSlice, find_words, mix, text_slices
 
 BITS = 17
-PREFIX_BYTES = 5
+PREFIX_BYTES = 4
 #: Most labelled documents that the model is fitted on.
 TRAINING_DOCUMENTS = 15_000
 
@@ -29,7 +29,7 @@ _SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 
 @dataclass
 class Sentences:
-    """Two hashed features per word; sentence i starts at word first[i] and belongs to text[i]."""
+    """Two hashed features per word; the words of sentence i begin at first[i] and belongs to text[i]."""
 
     features: np.ndarray
     first: np.ndarray
@@ -40,14 +40,17 @@ class Sentences:
 
 def split_sentences(texts: TextSlice) -> Sentences:
     words = find_words(texts.lowered(), LETTER_OR_DIGIT, PREFIX_BYTES)
-    shift = np.uint64(64 - BITS)
-    features = np.stack([words.code >> shift, (words.prefix >> shift) + np.uint64(1 << BITS)], 1).astype(np.int64)
-    sentence = np.cumsum(_SENTENCE_END[texts.data])[words.start] if len(words.start) else words.start
-    new = np.ones(len(sentence), bool)
-    new[1:] = (sentence[1:] != sentence[:-1]) | (words.text[1:] != words.text[:-1])
+    mark = np.cumsum(_SENTENCE_END[texts.data])[words.start] if len(words.start) else words.start
+    new = np.ones(len(mark), bool)
+    new[1:] = (mark[1:] != mark[:-1]) | (words.text[1:] != words.text[:-1])
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(sentence))[:len(first)] - 1
-    return Sentences(features, first, words.text[first], words.start[first], words.end[last])
+    last = np.append(first[1:], len(mark))[:len(first)] - 1
+    # A word counts once in a sentence, so repetition alone adds nothing.
+    sentence = np.cumsum(new) - 1
+    once = np.sort(np.unique(mix(words.code + sentence.astype(np.uint64)), return_index=True)[1])
+    shift = np.uint64(64 - BITS)
+    features = np.stack([words.code[once] >> shift, (words.prefix[once] >> shift) + np.uint64(1 << BITS)], 1).astype(np.int64)
+    return Sentences(features, np.searchsorted(sentence[once], np.arange(len(first))), words.text[first], words.start[first], words.end[last])
 
 
 @dataclass
@@ -69,7 +72,7 @@ class NoisyOr:
 
 
 def fit_noisy_or(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, passes: int = 12, batch: int = 256,
-                 rate: float = 0.15, decay: float = 1e-5) -> NoisyOr:
+                 rate: float = 0.5, decay: float = 1e-4) -> NoisyOr:
     """Fit by AdaGrad over batches of documents, each given as (word features, first word of each sentence)."""
     model = NoisyOr(np.zeros(2 << BITS), -5.0, -6.0)
     speed, edge_speed = np.full(2 << BITS, 1e-3), np.full(2, 1e-3)
@@ -86,7 +89,7 @@ def fit_noisy_or(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndar
             score = np.clip(model.document_scores(logits, text, len(parts)), 1e-9, 1 - 1e-9)
             # d loss / d (sum of softplus): 1 for clean documents, -(1 - P) / P for toxic ones.
             pull = np.where(labels[chosen] == 1, -(1 - score) / score, 1.0) / len(parts)
-            step = pull[text] / (1 + np.exp(-logits))
+            step = pull[text] * np.exp(-np.logaddexp(0, -logits))
             words = np.repeat(step, np.diff(np.append(first, len(features))))
             slope = np.bincount(features.ravel(), np.repeat(words, 2), 2 << BITS) + decay * model.weights
             speed += slope**2
