@@ -33,12 +33,12 @@ def write_once(df: DataFrame, purpose: str) -> DataFrame:
 BROADCAST_IDS = 2_000_000
 
 
-def small_enough(ids: DataFrame) -> DataFrame:
-    """Mark stored ids for broadcast when their counted number allows it.
+def small_enough(stored: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
+    """Mark stored rows for broadcast when their counted number allows it.
 
-    Beyond :data:`BROADCAST_IDS` the join shuffles both sides instead.
+    Beyond ``limit`` rows the join shuffles both sides instead.
     """
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return F.broadcast(stored) if stored.count() <= limit else stored
 
 
 def drop_documents(docs: DataFrame, removed: DataFrame) -> DataFrame:
