@@ -10,20 +10,27 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.llm.shingles import once
 from linetally.llm.tables import materialize, read_corpus_table, small_enough
 
 #: log2 of a sketch's registers; its standard error is 1.04 / sqrt(2 ** 12), 1.6 percent.
 SKETCH_BITS = 12
 
 
+def _row_keys() -> list[Column]:
+    """128 bits that name a row by its id and text."""
+    content = [F.col("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit(""))]
+    return [F.xxhash64(*content).alias("row"), F.xxhash64(F.lit(1), *content).alias("row2")]
+
+
 def _lines(docs: DataFrame, site: str, min_chars: int) -> DataFrame:
     """Every line with the keys of its row and its text; ``long`` marks those that may be boilerplate."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.xxhash64("doc_id", text).alias("row"), F.xxhash64(F.lit(1), "doc_id", text).alias("row2"), "doc_id",
-                       F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    rows = docs.select(*_row_keys(), "doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+                       F.posexplode(F.split(text, "\n")).alias("at", "line"))
     line = F.trim("line")
     return rows.select("row", "row2", "doc_id", "site", "at", F.xxhash64(line).alias("key"), F.xxhash64(F.lit(1), line).alias("key2"),
                        (F.length(line) >= min_chars).alias("long"))
@@ -50,24 +57,22 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     occurrence, by doc_id, stays, so no content is lost.  Rows without a site
     count as one site.  Null and empty texts are returned as they are.
     """
-    docs = docs.drop("n_lines", "n_removed")
     lines = _lines(docs, site, min_chars)
     common = small_enough(widespread_lines(lines, min_sites))
-    marked = lines.join(common, ["key", "key2"], "left").select(
-        "row", "row2", "at", F.coalesce(F.col("first").isNotNull() & (F.struct("doc_id", "row", "at") != F.col("first")), F.lit(False)).alias("gone"))
-    marks = marked.groupBy("row", "row2").agg(
-        F.max("gone").alias("any_gone"), F.array_sort(F.collect_set(F.struct("at", "gone"))).alias("marks")).where("any_gone")
-    marks = marks.select("row", "row2", F.transform("marks", lambda m: m["gone"]).alias("marks"))
-
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = docs.withColumns({"row": F.xxhash64("doc_id", text), "row2": F.xxhash64(F.lit(1), "doc_id", text)})
-    joined = keyed.join(small_enough(materialize(marks), 200_000), ["row", "row2"], "left")
-    kept = F.array_join(F.zip_with(F.split("text", "\n"), "marks", lambda line, gone: F.when(~gone, line)), "\n")
-    n_removed = F.coalesce(F.size(F.filter("marks", lambda gone: gone)), F.lit(0))
+    repeats = lines.join(common, ["key", "key2"]).where(F.struct("doc_id", "row", "at") != F.col("first"))
+    gone = materialize(repeats.groupBy("row", "row2").agg(F.collect_set("at").alias("gone")))
+
+    # The input row is kept whole in one column, so its other columns may have any name.
+    whole = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"), *_row_keys())
+    joined = whole.join(small_enough(gone, 200_000), ["row", "row2"], "left")
+    parts = F.split(F.col("doc.text"), "\n")
+    kept = once(parts, lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone")), lambda i: F.get(lines, i)), "\n"))
+    n_lines = F.when(F.coalesce(F.length("doc.text"), F.lit(0)) == 0, 0).otherwise(F.size(parts))
     return joined.select(
-        *(F.when(F.col("marks").isNull(), F.col("text")).otherwise(kept).alias("text") if name == "text" else F.col(name) for name in docs.columns),
-        F.when(F.coalesce(F.length("text"), F.lit(0)) == 0, 0).otherwise(F.size(F.split("text", "\n"))).cast("long").alias("n_lines"),
-        F.when(F.col("marks").isNull(), 0).otherwise(n_removed).cast("long").alias("n_removed"))
+        *(F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(kept).alias("text") if name == "text" else F.col(f"doc.`{name}`")
+          for name in docs.columns if name not in ("n_lines", "n_removed")),
+        n_lines.cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,4 +43,5 @@ def small_enough(stored: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
 
 def drop_documents(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """The documents whose doc_id is not in ``removed``; texts are not moved if the list is short."""
-    return docs.join(small_enough(materialize(removed.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
+    removed = small_enough(materialize(removed.select("doc_id").distinct()))
+    return docs.join(removed, "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))
