@@ -72,7 +72,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     return joined.select(
         *(F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(kept).alias("text") if name == "text" else F.col(f"doc.`{name}`")
           for name in docs.columns if name not in ("n_lines", "n_removed")),
-        n_lines.cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
+        n_lines.cast("long").alias("n_lines"), F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

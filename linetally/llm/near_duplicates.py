@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.components import connected_components
-from linetally.llm.tables import drop_documents, materialize, read_corpus_table, small_enough, write_once
+from linetally.llm.tables import drop_documents, in_small_batches, materialize, read_corpus_table, small_enough, write_once
 from linetally.llm.words import NOT_SPACE, find_words, mix, text_slices, word_windows
 
 ORDERS = 12
@@ -81,7 +81,8 @@ def _signatures(shingle: int):
 
 def shingle_signatures(docs: DataFrame, shingle: int) -> DataFrame:
     """doc_id, number of distinct shingles, a 128-bit key of the set, and its min-hash signature."""
-    found = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    found = in_small_batches(rows).mapInArrow(
         _signatures(shingle), "doc_id long, n_shingles long, set_high long, set_low long, signature binary")
     return write_once(found, "signatures")
 
@@ -212,7 +213,8 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle: int, percent: in
     texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return materialize(pairs.join(other, "b").join(one, "a").select("a", "b", "text_a", "text_b").mapInArrow(
+    both = pairs.join(other, "b").join(one, "a").select("a", "b", "text_a", "text_b")
+    return materialize(in_small_batches(both).mapInArrow(
         _confirm(shingle, percent), "a long, b long"))
 
 

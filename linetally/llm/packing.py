@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.encoding import share_tokenizer, task_encoder, tokenizer_file
-from linetally.llm.tables import read_corpus_table
+from linetally.llm.tables import in_small_batches, read_corpus_table
 
 #: Windows that are packed together.
 GROUP_WINDOWS = 256
@@ -125,7 +125,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
         if group:
             yield _pack_group(group, window, next_id)[0]
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return in_small_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).mapInArrow(
         scan, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 

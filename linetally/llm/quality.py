@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.tables import read_corpus_table
+from linetally.llm.tables import in_small_batches, read_corpus_table
 from linetally.llm.trees import Trees, fit_trees
 from linetally.llm.words import NOT_NEWLINE, NOT_SPACE, TextSlice, find_words, mix, text_slices, word_windows
 
@@ -86,7 +86,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = TRAININ
     """
     chosen = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(
+    rows = in_small_batches(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")).mapInArrow(
         _features_only, ", ".join(f"{name} double" for name in ["label", *FEATURES])).toArrow()
     table = np.stack([column.to_numpy() for column in rows.columns], 1) if rows.num_rows else np.zeros((0, 1 + len(FEATURES)))
     table = table[np.lexsort(table.T)]
@@ -114,7 +114,7 @@ def score_quality(docs: DataFrame, model: Trees, cut: float = 0.5, min_words: in
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", *COUNTS, "base_failed", "kept", "score"])
 
     schema = f"doc_id long, {', '.join(f'{name} long' for name in COUNTS)}, base_failed boolean, kept boolean, score double"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, schema)
+    return in_small_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).mapInArrow(scan, schema)
 
 
 def rate_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,20 @@ def write_once(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, to be handed to Python 8 MB at a time, so long texts don't fill an executor.
+
+    A limit that the session sets itself is left as it is.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_BYTES, None) is None:
+        conf.set(_BATCH_BYTES, "8m")
+    return rows
+
+
 #: Most ids that are sent to every task; about 40 bytes each there.
 BROADCAST_IDS = 2_000_000
 

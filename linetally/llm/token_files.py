@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from linetally.llm.encoding import share_tokenizer, task_encoder, tokenizer_file
 from linetally.llm.huffman import HuffmanCode, code_lengths
 from linetally.llm.storage import published, read_range
-from linetally.llm.tables import materialize, read_corpus_table
+from linetally.llm.tables import in_small_batches, materialize, read_corpus_table
 from linetally.session import fresh_work_dir
 
 MAGIC = b"TOKIDS01"
@@ -92,7 +92,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     tokenizer = share_tokenizer(spark, tokenizer_path)
     ordered = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    blocks = materialize(ordered.mapInArrow(
+    blocks = materialize(in_small_batches(ordered).mapInArrow(
         _tokenized(tokenizer, end_id),
         "part int, place int, width int, n_ids long, doc_ids binary, lengths binary, ids binary"))
 

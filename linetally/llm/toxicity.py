@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.tables import drop_documents, read_corpus_table
+from linetally.llm.tables import drop_documents, in_small_batches, read_corpus_table
 from linetally.llm.words import LETTER_OR_DIGIT, TextSlice, find_words, mix, text_slices
 
 BITS = 17
@@ -130,7 +130,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINI
     """
     chosen = labels.where("toxic in (0, 1)").where(~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long"), "toxic", "text").mapInArrow(
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long"), "toxic", "text")
+    rows = in_small_batches(rows).mapInArrow(
         _training_rows, "doc_id long, toxic int, features binary, first binary").toArrow().sort_by("doc_id")
     documents = [(np.frombuffer(f, "<i4").reshape(-1, 2), np.frombuffer(s, "<i4"))
                  for f, s in zip(rows["features"].to_pylist(), rows["first"].to_pylist())]
@@ -162,7 +163,7 @@ def score_toxicity(docs: DataFrame, model: NoisyOr, cut: float = 0.3) -> DataFra
                     ["doc_id", "held_out", "score", "predicted", "sentences"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), is_held_out(F.col("doc_id")).alias("held_out"))
-    return rows.mapInArrow(scan, "doc_id long, held_out boolean, score double, predicted int, sentences array<string>")
+    return in_small_batches(rows).mapInArrow(scan, "doc_id long, held_out boolean, score double, predicted int, sentences array<string>")
 
 
 def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.storage import FileRange, locate, published, read_range
-from linetally.llm.tables import materialize, read_corpus_table, small_enough
+from linetally.llm.tables import in_small_batches, materialize, read_corpus_table, small_enough
 from linetally.session import fresh_work_dir
 
 #: A task closes an archive and starts another beyond this size.
@@ -118,7 +118,8 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE
             number += 1
             yield pa.RecordBatch.from_pylist([{"path": path, "n_records": len(index)}])
 
-    return materialize(records.select("record_id", "url", "digest", "refers_to", "payload").mapInArrow(write, "path string, n_records long"))
+    rows = in_small_batches(records.select("record_id", "url", "digest", "refers_to", "payload"))
+    return materialize(rows.mapInArrow(write, "path string, n_records long"))
 
 
 def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

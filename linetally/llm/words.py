@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BYTES = np.arange(256)
 #: Bytes of words separated by white space: all but U+0020 and U+0009..U+000D.
