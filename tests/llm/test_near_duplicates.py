@@ -43,7 +43,7 @@ def test_pairs_inside_a_crowded_region(spark):
 def test_only_the_smallest_of_a_class_is_kept(spark):
     rng = random.Random(1)
     original = made_up.text(rng, 80)
-    texts = {7: original, 3: original.upper(), 9: made_up.text(rng, 80), 12: None, 13: None}
+    texts = {7: original, 3: original.replace("b", "B"), 9: made_up.text(rng, 80), 12: None, 13: None}
     kept = nd.keep_one_of_each(made_up.documents(spark, texts))
     assert sorted(row.doc_id for row in kept.collect()) == [3, 9, 12, 13]
     assert kept.columns == made_up.documents(spark, texts).columns

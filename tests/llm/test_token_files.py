@@ -28,7 +28,7 @@ def plain_huffman_bits(counts: list[int]) -> int:
 
 def test_lengths_are_the_best_possible():
     counts = np.random.default_rng(1).zipf(1.3, 500).clip(0, 10**6)
-    assert int((counts * code_lengths(counts)).sum()) == plain_huffman_bits(counts.tolist())
+    assert int((counts * code_lengths(counts, 40)).sum()) == plain_huffman_bits(counts.tolist())
 
 
 @pytest.mark.parametrize("counts", [[], [0, 0], [0, 9], [3, 0, 5], [1] * 64, [2**i for i in range(40)], [1] * 1000 + [10**12]])
