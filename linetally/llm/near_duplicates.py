@@ -10,7 +10,9 @@ documents form components.
 
 Documents in a crowded region that stay apart from their neighbours'
 component are compared with every other document of the region in a second
-scan, so a copy whose only partner is another copy is found as well.
+scan, so a copy whose only partner is another copy is found as well.  Longer
+signatures, made for crowded documents only, tell near copies from documents
+that merely share a long passage, so few candidates need their texts compared.
 """
 
 from __future__ import annotations
@@ -35,16 +37,18 @@ SHARED_VALUES = 3
 SMALL_REGION = 24
 #: Most documents of a region that one task holds together.
 REGION_BLOCK = 4096
+#: Values of the longer signatures of crowded documents.
+LONG_VALUES = 512
 
-_FACTORS = np.random.default_rng(71).integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(71).integers(1, 2**63, LONG_VALUES, dtype=np.uint64) | np.uint64(1)
 
 
-def _signatures(shingle: int):
+def _signatures(shingle: int, values: int = VALUES):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
             size, high, low = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
-            signature = np.zeros((n, VALUES), ">u2")
+            signature = np.zeros((n, values), ">u2")
             for texts in text_slices(batch["text"]):
                 words = find_words(texts.lowered(), NOT_SPACE)
                 code, at = word_windows(words, shingle)
@@ -68,7 +72,7 @@ def _signatures(shingle: int):
                 size[rows] = np.diff(np.append(first, len(code)))
                 high[rows] = np.add.reduceat(mix(code), first)
                 low[rows] = np.add.reduceat(mix(code ^ _FACTORS[0]), first)
-                for k in range(VALUES):
+                for k in range(values):
                     least = np.minimum.reduceat((code * _FACTORS[k]) >> np.uint64(16), first)
                     signature[rows, k] = (mix(least) & np.uint64(0xFFFF)).astype(">u2")
             yield pa.RecordBatch.from_arrays(
@@ -79,11 +83,11 @@ def _signatures(shingle: int):
     return scan
 
 
-def shingle_signatures(docs: DataFrame, shingle: int) -> DataFrame:
+def shingle_signatures(docs: DataFrame, shingle: int, values: int = VALUES) -> DataFrame:
     """doc_id, number of distinct shingles, a 128-bit key of the set, and its min-hash signature."""
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = in_small_batches(rows).mapInArrow(
-        _signatures(shingle), "doc_id long, n_shingles long, set_high long, set_low long, signature binary")
+        _signatures(shingle, values), "doc_id long, n_shingles long, set_high long, set_low long, signature binary")
     return write_once(found, "signatures")
 
 
@@ -91,14 +95,20 @@ def _agreement(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (one == many).sum(-1)
 
 
-def _region_pairs(signature: np.ndarray, component: np.ndarray, least: int, complete: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of one region whose signatures agree in at least ``least`` values."""
+def _least(values: int, threshold: float, deviations: float) -> int:
+    """Values that agree at least if the sets overlap by ``threshold``, but for so many standard deviations."""
+    return int(values * threshold - deviations * (values * threshold * (1 - threshold)) ** 0.5)
+
+
+def _region_pairs(signature: np.ndarray, component: np.ndarray, longer: np.ndarray | None, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of one region that may overlap by ``threshold``; of all of its documents if ``longer`` signatures are given."""
+    least = _least(VALUES, threshold, 5)
     n = len(signature)
     if n <= SMALL_REGION:
         a, b = np.triu_indices(n, 1)
         good = (component[a] != component[b]) & (_agreement(signature[a], signature[b]) >= least)
         return a[good], b[good]
-    if not complete:
+    if longer is None:
         some = signature[:: max(1, n // 64)]
         centre = int(np.argmax(sum(_agreement(x, signature) for x in some)))
         a = np.concatenate((np.full(n, centre), np.arange(n - 1)))
@@ -110,45 +120,47 @@ def _region_pairs(signature: np.ndarray, component: np.ndarray, least: int, comp
     for x in np.flatnonzero(kind != np.argmax(count)):
         other = (component != component[x]) & (_agreement(signature[x], signature) >= least)
         other = np.flatnonzero(other)
+        other = other[_agreement(longer[x], longer[other]) >= _least(LONG_VALUES, threshold, 4)]
         left.append(np.full(len(other), x))
         right.append(other)
     return np.concatenate(left), np.concatenate(right)
 
 
-def _neighbours(least: int, complete: bool):
+def _neighbours(threshold: float, complete: bool):
     """Scan one sorted order after another and pair up the documents of each region."""
     shared = 1 + 2 * SHARED_VALUES
 
-    def pairs(region: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        keys, ids, component = (np.concatenate(x) for x in zip(*region))
+    def pairs(keys: np.ndarray, ids: np.ndarray, component: np.ndarray, longer: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         head = keys[:, :shared]
         cuts = np.flatnonzero((head[1:] != head[:-1]).any(1)) + 1
         edges = np.concatenate(([0], cuts, [len(keys)]))
         for i in np.flatnonzero(np.diff(edges) > 1):
             rows = slice(edges[i], edges[i + 1])
-            a, b = _region_pairs(keys[rows, 1:].copy().view(">u2"), component[rows], least, complete)
+            a, b = _region_pairs(keys[rows, 1:].copy().view(">u2"), component[rows], longer[rows] if complete else None, threshold)
             yield ids[rows][a], ids[rows][b]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             n = batch.num_rows
             if not n:
                 continue
             keys = np.frombuffer(b"".join(batch["key"].to_pylist()), np.uint8).reshape(n, -1)
-            rows = (keys, batch["doc_id"].to_numpy(), batch["component"].to_numpy())
+            longer = np.frombuffer(b"".join(batch["longer"].to_pylist()), ">u2").reshape(n, -1)
+            rows = (keys, batch["doc_id"].to_numpy(), batch["component"].to_numpy(), longer)
             for start in range(0, n, REGION_BLOCK):
                 held.append(tuple(x[start:start + REGION_BLOCK] for x in rows))
-                keys, ids, component = (np.concatenate(x) for x in zip(*held))
+                table = [np.concatenate(x) for x in zip(*held)]
+                keys = table[0]
                 same = (keys[:, :shared] == keys[-1, :shared]).all(1)
                 last = int(np.argmax(same))  # the last region may go on in the next rows
                 done = last if len(keys) - last <= REGION_BLOCK else len(keys)
                 if done:
-                    yield from emit(pairs([(keys[:done], ids[:done], component[:done])]))
+                    yield from emit(pairs(*(x[:done] for x in table)))
                 keep = last if done == last else len(keys) - SMALL_REGION
-                held = [(keys[keep:], ids[keep:], component[keep:])]
+                held = [tuple(x[keep:] for x in table)]
         if held:
-            yield from emit(pairs(held))
+            yield from emit(pairs(*(np.concatenate(x) for x in zip(*held))))
 
     def emit(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         both = list(found)
@@ -160,23 +172,33 @@ def _neighbours(least: int, complete: bool):
     return scan
 
 
-def forest_candidates(signatures: DataFrame, threshold: float, complete: bool) -> DataFrame:
+def _sorted_orders(signatures: DataFrame) -> DataFrame:
+    """One row per document and order: the order's number and the turned signature as ``key``, and all other columns."""
+    orders = signatures.withColumn("o", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))))
+    turned = F.expr(f"concat(substring(hex(o), -1), substring(signature, o * {2 * STEP} + 1, {2 * VALUES}), substring(signature, 1, o * {2 * STEP}))")
+    return orders.withColumn("key", turned.cast("binary")).drop("o", "signature")
+
+
+def crowded_documents(signatures: DataFrame) -> DataFrame:
+    """doc_id of the documents in regions too large to be compared in full at once."""
+    heads = _sorted_orders(signatures.select("doc_id", "signature")).select("doc_id", F.substring("key", 1, 1 + 2 * SHARED_VALUES).alias("head"))
+    crowded = materialize(heads.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SMALL_REGION).select("head"))
+    return materialize(heads.join(small_enough(crowded), "head", "left_semi").select("doc_id").distinct())
+
+
+def forest_candidates(signatures: DataFrame, threshold: float) -> DataFrame:
     """Distinct pairs (a, b), a < b, of neighbours in any of the sorted orders.
 
     ``signatures`` has doc_id, signature and the component found so far; pairs
-    inside one component are left out.  The orders are range-partitioned on the
+    inside one component are left out.  With a column ``longer`` crowded
+    regions are compared in full.  The orders are range-partitioned on the
     whole signature and the id, so even equal signatures spread over tasks.
     """
-    # Five standard deviations below the number of values expected to agree.
-    least = int(VALUES * threshold - 5 * (VALUES * threshold * (1 - threshold)) ** 0.5)
-    size = 2 * VALUES
-    order = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("o")
-    turned = F.expr(
-        f"concat(substring(hex(o), -1), substring(signature, o * {2 * STEP} + 1, {size}), substring(signature, 1, o * {2 * STEP}))")
-    rows = signatures.select("doc_id", "component", "signature", order)
-    rows = rows.select(turned.cast("binary").alias("key"), "doc_id", "component")
+    complete = "longer" in signatures.columns
+    rows = signatures if complete else signatures.withColumn("longer", F.lit(b""))
+    rows = _sorted_orders(rows).select("key", "doc_id", "component", "longer")
     rows = rows.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    return rows.mapInArrow(_neighbours(least, complete), "a long, b long").distinct()
+    return rows.mapInArrow(_neighbours(threshold, complete), "a long, b long").distinct()
 
 
 def shingle_set(text: str | None, shingle: int) -> set:
@@ -210,7 +232,6 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle: int, percent: in
     """The pairs whose full shingle sets overlap by at least ``percent`` of their union."""
     needed = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(small_enough(needed), "doc_id", "left_semi")
-    texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(other, "b").join(one, "a").select("a", "b", "text_a", "text_b")
@@ -231,7 +252,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     left out.  Of rows that repeat a doc_id, the one with the greatest text
     counts.  Other columns are ignored.
     """
-    stored = shingle_signatures(docs.groupBy("doc_id").agg(F.max("text").alias("text")) if _repeats_ids(docs) else docs, shingle)
+    if _repeats_ids(docs):
+        docs = docs.groupBy("doc_id").agg(F.max("text").alias("text"))
+    stored = shingle_signatures(docs, shingle)
     sets = ["n_shingles", "set_high", "set_low"]
     # Documents with equal sets are represented by the first of them from here on.
     classes = stored.where("n_shingles > 0").groupBy(sets).agg(
@@ -239,17 +262,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     classes = materialize(classes)
     heads = classes.select(F.col("representative").alias("doc_id"), "signature")
 
-    pairs = materialize(forest_candidates(heads.withColumn("component", F.col("doc_id")), percent / 100, complete=False))
+    pairs = materialize(forest_candidates(heads.withColumn("component", F.col("doc_id")), percent / 100))
     links = confirmed_links(docs, pairs, shingle, percent)
     found = materialize(connected_components(links))
 
-    # Second scan: whatever still stands apart from its region, against all of it.
-    labelled = heads.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    rest = materialize(forest_candidates(labelled, percent / 100, complete=True).join(pairs, ["a", "b"], "left_anti"))
-    more = confirmed_links(docs, rest, shingle, percent)
-    if not more.isEmpty():
-        found = materialize(connected_components(links.union(more)))
+    # Second scan: whatever still stands apart from its crowded region, against all of it.
+    crowded = crowded_documents(heads)
+    if not crowded.isEmpty():
+        longer = shingle_signatures(docs.join(small_enough(crowded), "doc_id", "left_semi"), shingle, LONG_VALUES)
+        labelled = heads.join(longer.select("doc_id", F.col("signature").alias("longer")), "doc_id").join(
+            found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        rest = materialize(forest_candidates(labelled, percent / 100).join(pairs, ["a", "b"], "left_anti"))
+        more = confirmed_links(docs, rest, shingle, percent)
+        if not more.isEmpty():
+            found = materialize(connected_components(links.union(more)))
 
     roots = classes.select(*sets, "representative").join(
         found.withColumnRenamed("node", "representative"), "representative", "left").select(
