@@ -41,6 +41,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--lenient", action="store_true", help="leave malformed lines out instead of failing")
     parser.add_argument("--k", type=int, help="number of distinct values to keep (top and bottom jobs)")
     parser.add_argument("--shards", type=int, default=4, help="number of output files (sharded word counts)")
+    parser.add_argument("--checkpoint-dir", help="folder shared by all executors, where the cluster's settings name none")
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")
     args = parser.parse_args(argv)
     if len(args.paths) < 2:
@@ -50,7 +51,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 def main(argv: list[str] | None = None):
     args = parse_args(sys.argv[1:] if argv is None else argv)
-    spark = build_session(args.master)
+    spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
     inputs, output = args.paths[:-1], args.paths[-1]
     strict = not args.lenient
     if args.job in PLAIN_JOBS:

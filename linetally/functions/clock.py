@@ -13,6 +13,8 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 # The first bracketed [dd/Mon/yyyy:HH:MM:SS +0000] of a line.
 CLF_TIME = r"\[([0-9]{2}/(?:" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} \+0000)\]"
 CLF_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+# Characters of such a time with its brackets.
+CLF_TIME_LENGTH = len("[01/Nov/2026:00:00:00 +0000]")
 
 
 def clf_event_time(col: str | Column) -> Column:

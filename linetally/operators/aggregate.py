@@ -48,12 +48,6 @@ def prefix_bucket(item: str | Column, chars: int = 2) -> Column:
     return F.substring(c, 1, chars)
 
 
-def high_bits_bucket(item: str | Column, shift: int = 48) -> Column:
-    """A bucket whose order agrees with signed 64-bit order (arithmetic shift)."""
-    c = F.col(item) if isinstance(item, str) else item
-    return F.shiftright(c.cast("bigint"), shift)
-
-
 def log_bucket(item: str | Column, per_octave: int = 64) -> Column:
     """A bucket whose order agrees with numeric order, ``per_octave`` buckets per power of two.
 
@@ -71,9 +65,9 @@ def log_bucket(item: str | Column, per_octave: int = 64) -> Column:
 def collect_sorted(df: DataFrame, key: str | Sequence[str], item: str, bucket: Column, alias: str | None = None) -> DataFrame:
     """For each key, the array of its items in ascending order (repeats kept).
 
-    ``bucket`` must be monotone in ``item`` (see :func:`prefix_bucket`,
-    :func:`log_bucket` and :func:`high_bits_bucket`).  Sorting happens per (key, bucket) in parallel;
-    the final step only orders the fragments of each key by bucket.
+    ``bucket`` must be monotone in ``item`` (see :func:`prefix_bucket` and
+    :func:`log_bucket`).  Sorting happens per (key, bucket) in parallel; the
+    final step only orders the fragments of each key by bucket.
     """
     keys = _cols(key)
     parts = df.groupBy(*keys, bucket.alias("_bucket")).agg(

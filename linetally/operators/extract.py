@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linetally.functions.clock import CLF_TIME_LENGTH, clf_event_time
 from linetally.functions.text import (
     WHITESPACE_RUN,
     as_column,
@@ -142,6 +143,34 @@ def parse_saved_counts(df: DataFrame, col: str = "line") -> DataFrame:
     return parsed.select("*", status).drop("_n")
 
 
+def parse_requests(df: DataFrame, col: str = "line") -> DataFrame:
+    """Access log: whole request lines with all their parts typed.
+
+    ``IP IDENT USER [TIME] "METHOD TARGET PROTOCOL" STATUS BYTES "REFERER"
+    "AGENT"``, one space between parts.  The line is cut at its double quotes
+    and the pieces at their spaces.  ``-`` for the bytes gives NULL; the HTTP
+    status is ``http_status``.
+    """
+    line = F.col(col)
+    pieces = df.select("*", F.split(line, '"').alias("_q"))
+    cut = pieces.select(
+        "*", F.split(field(F.col("_q"), 0), " ").alias("_head"), F.split(field(F.col("_q"), 1), " ").alias("_request"),
+        F.split(field(F.col("_q"), 2), " ").alias("_result"))
+    head, request, result = (lambda i, part=F.col(name): field(part, i) for name in ("_head", "_request", "_result"))
+    time = F.concat_ws(" ", head(3), head(4))
+    digits = result(2).rlike(r"\A[0-9]+\z")
+    parsed = cut.select(
+        *df.columns, head(0).alias("ip"), F.when(F.length(time) == CLF_TIME_LENGTH, clf_event_time(time)).alias("event_time"),
+        request(0).alias("method"), request(1).alias("target"), F.when(result(1).rlike(r"\A[0-9]{3}\z"), result(1).try_cast("int")).alias("http_status"),
+        F.when(digits, result(2).try_cast("bigint")).alias("bytes"), field(F.col("_q"), 3).alias("referer"), field(F.col("_q"), 5).alias("agent"),
+        ((F.size("_q") == 7) & (F.size("_head") == 6) & (F.size("_request") == 3) & (F.size("_result") == 4)
+         & ~F.exists(F.concat(F.slice("_head", 1, 3), F.col("_request")), lambda part: part == "")
+         & (F.concat(head(5), result(0), result(3), field(F.col("_q"), 6)) == "") & (field(F.col("_q"), 4) == " ")).alias("_whole"),
+        (result(2) == "-").alias("_no_bytes"))
+    whole = F.col("_whole") & F.col("event_time").isNotNull() & F.col("http_status").isNotNull() & (F.col("bytes").isNotNull() | F.col("_no_bytes"))
+    return parsed.select("*", _status(line, ~F.coalesce(whole, F.lit(False)))).drop("_whole", "_no_bytes")
+
+
 def _location(df: DataFrame) -> Column:
     cols = set(df.columns)
     if {"file_name", "line_no"} <= cols:

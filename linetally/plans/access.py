@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from linetally.functions.clock import clf_event_time, hour_start, whole_seconds_between
 from linetally.operators import aggregate as agg
 from linetally.operators import extract, rank, stats
+from linetally.session import checkpoint_root
 from linetally.sources.lines import read_named_table
 
 TABLE = "access_log"
+# Largest number of file names shipped to every task as a broadcast.
+BROADCAST_FILES_LIMIT = 1_000_000
 BUSIEST_K = 10
 HEAVY_HITTER_PHI = 0.01
 HEAVY_HITTER_EPS = 0.001
@@ -100,9 +103,9 @@ def approx_busiest_ips(spark: SparkSession, tables_dir: str, phi: float = HEAVY_
 def ips_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each distinct count: how many addresses have it and which, in byte order."""
     counts = ip_counts_of(_access(spark, tables_dir))
-    sizes = agg.count_by(counts, "cnt", alias="n_ips")
-    lists = agg.collect_sorted(counts, "cnt", "ip", agg.prefix_bucket("ip"), alias="ips")
-    return sizes.join(lists, "cnt").select("cnt", "n_ips", "ips").orderBy(F.desc("cnt"))
+    # Addresses of one site share their first digits, so the sorted fragments need a longer prefix than words do.
+    lists = agg.collect_sorted(counts, "cnt", "ip", agg.prefix_bucket("ip", 8), alias="ips")
+    return lists.select("cnt", F.size("ips").cast("bigint").alias("n_ips"), "ips").orderBy(F.desc("cnt"))
 
 
 def hourly_ip_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,16 +128,19 @@ def dedupe_lines_of(lines: DataFrame) -> DataFrame:
     """One copy of each delivered line of a line table.
 
     Copies of a line share (file_name, line_no) and are identical in every
-    column.  Only the narrow key columns are shuffled to find the keys seen
-    more than once; lines of files delivered once pass straight through, and
-    only the repeated keys' rows are de-duplicated.  When few files are
-    redelivered, the repeated-key table is small and adaptive execution
-    broadcasts it, so the wide line text is never shuffled.
+    column.  The names of redelivered files are found on the narrow key
+    columns and stored; the short list goes to every task after a check of its
+    size, lines of all other files pass straight through, and only the text of
+    redelivered files is shuffled.
     """
     keys = ["file_name", "line_no"]
-    repeated = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(*keys)
-    single = lines.join(repeated, keys, "left_anti")
-    copies = lines.join(repeated, keys, "left_semi").dropDuplicates(keys)
+    checkpoint_root(lines.sparkSession)
+    repeated = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    repeated = repeated.select("file_name").distinct().checkpoint(eager=True)
+    if repeated.count() <= BROADCAST_FILES_LIMIT:
+        repeated = F.broadcast(repeated)
+    single = lines.join(repeated, "file_name", "left_anti")
+    copies = lines.join(repeated, "file_name", "left_semi").dropDuplicates(keys)
     return single.unionByName(copies).select(*lines.columns)
 
 

@@ -21,11 +21,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "linetally", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings applied."""
+def build_session(master: str | None = None, app_name: str = "linetally", checkpoint_dir: str | None = None, **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings applied.
+
+    ``checkpoint_dir`` is a folder that all executors share.  Leave it out
+    where the cluster's own settings name one.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -3,17 +3,25 @@
 Every writer first writes into a fresh staging folder beside the target and
 renames it into place only after Spark has committed all tasks.  A job that is
 stopped midway therefore never leaves a half-written target behind, and
-rerunning it writes the same output.  An existing target is refused.
+rerunning it writes the same output.  An existing target is refused before any
+work starts.  A job with several outputs stores with each what it was made
+from, so that a rerun completes a stopped run of the same inputs only.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.session import checkpoint_root
+
+# File beside the data of an output that names what it was made from; readers skip it.
+ORIGIN_FILE = "_made_from"
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,6 +33,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a folder holds a complete Spark output (its _SUCCESS marker)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -38,16 +51,42 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None], staging_parent: str | None = None) -> str:
+def _write_file(spark: SparkSession, path: str, content: str = "") -> None:
+    jpath, fs = _hadoop_path(spark, path)
+    out = fs.create(jpath)
+    out.write(bytearray(content.encode()))
+    out.close()
+
+
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    if path_exists(spark, path):
+        raise FileExistsError(f"output path already exists: {path}")
+
+
+def made_from(spark: SparkSession, path: str, origin: str) -> bool:
+    """Whether ``path`` holds a complete output of ``origin``; an output of anything else is refused."""
+    if not path_exists(spark, path):
+        return False
+    jpath, fs = _hadoop_path(spark, f"{path.rstrip('/')}/{ORIGIN_FILE}")
+    if is_committed(spark, path) and fs.exists(jpath):
+        stream = fs.open(jpath)
+        found = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        if found == origin:
+            return True
+    raise FileExistsError(f"output path already exists and was made from other inputs: {path}")
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None], staging_parent: str | None = None, origin: str | None = None) -> str:
     """Run ``write(staging)`` and move the staging folder to ``path``.
 
     Raises FileExistsError when ``path`` already exists.  The staging folder is
     created by this call (beside ``path``, or under ``staging_parent`` on the
-    same file system); it is removed here only if the write fails.
+    same file system); it is removed here only if the write fails.  ``origin``
+    is stored with the output for :func:`made_from`.
     """
+    refuse_existing(spark, path)
     target, fs = _hadoop_path(spark, path)
-    if fs.exists(target):
-        raise FileExistsError(f"output path already exists: {path}")
     if staging_parent:
         staging_name = f"{staging_parent.rstrip('/')}/{uuid.uuid4().hex}"
     else:
@@ -58,6 +97,8 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None], stagin
         fs.mkdirs(parent)
     try:
         write(staging_name)
+        if origin is not None:
+            _write_file(spark, f"{staging_name}/{ORIGIN_FILE}", origin)
     except BaseException:
         if fs.exists(staging):
             fs.delete(staging, True)
@@ -82,17 +123,17 @@ def ordered_kv(df: DataFrame, columns: Sequence[str], order_by: Sequence[Column
     Without the checkpoint the single-partition step would pull the whole sort
     into one task.
     """
-    from linetally.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
     ranges = df.orderBy(*order_by).select(kv_line(columns, sep)).checkpoint(eager=True)
     return ranges.coalesce(1)
 
 
-def write_kv(df: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[Column | str], sep: str = "\t") -> str:
+def write_kv(df: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[Column | str], sep: str = "\t",
+             origin: str | None = None) -> str:
     """Write one totally ordered, unquoted ``key<TAB>value`` text file."""
+    refuse_existing(df.sparkSession, path)
     text = ordered_kv(df, columns, order_by, sep)
-    return publish(df.sparkSession, path, lambda out: text.write.text(out))
+    return publish(df.sparkSession, path, lambda out: text.write.text(out), origin=origin)
 
 
 def sharded_kv(df: DataFrame, columns: Sequence[str], key: str, shards: int, sep: str = "\t") -> DataFrame:
@@ -101,12 +142,23 @@ def sharded_kv(df: DataFrame, columns: Sequence[str], key: str, shards: int, sep
 
 
 def write_kv_sharded(df: DataFrame, path: str, columns: Sequence[str], key: str, shards: int = 4, sep: str = "\t") -> str:
-    """Write several text files: each key in exactly one, each file sorted by key."""
+    """Write ``shards`` text files: each key in exactly one, each file sorted by key.
+
+    A shard without keys is an empty file.
+    """
+    spark = df.sparkSession
     text = sharded_kv(df, columns, key, shards, sep)
-    return publish(df.sparkSession, path, lambda out: text.write.text(out))
+
+    def write(out: str) -> None:
+        text.write.text(out)
+        written = {int(m[1]) for name in list_children(spark, out) if (m := re.match(r"part-(\d+)", name))}
+        for shard in set(range(shards)) - written:
+            _write_file(spark, f"{out}/part-{shard:05d}.txt")
+
+    return publish(spark, path, write)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), origin: str | None = None) -> str:
     """Write a Parquet table, published atomically."""
     def _write(out: str) -> None:
         writer = df.write
@@ -114,12 +166,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
             writer = writer.partitionBy(*partition_by)
         writer.parquet(out)
 
-    return publish(df.sparkSession, path, _write)
-
-
-def read_kv(spark: SparkSession, path: str) -> DataFrame:
-    """Read text written by the kv writers back as raw lines (column ``line``)."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return publish(df.sparkSession, path, _write, origin=origin)
 
 
 def read_counts(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
@@ -132,5 +179,5 @@ def read_counts(spark: SparkSession, path: str, on_error: str = "fail") -> DataF
     from linetally.operators.extract import parse_saved_counts, well_formed
     from linetally.sources.lines import read_lines
 
-    parsed = well_formed(parse_saved_counts(read_lines(spark, path)), on_error)
+    parsed = well_formed(parse_saved_counts(read_lines(spark, path, exact_numbers=False)), on_error)
     return parsed.select(F.col("ip").alias("key"), "cnt")

@@ -106,7 +106,7 @@ def test_each_malformed_line_fails_strict_jobs_and_is_quarantined(spark, scratch
     for i, line in enumerate(bad):
         inputs = write_inputs(os.path.join(scratch, f"case{i}"), [good + [line]])
         out = os.path.join(scratch, f"case{i}", "out")
-        with pytest.raises(Exception):
+        with pytest.raises(Exception, match="malformed line"):
             job(spark, inputs, out)
         assert not os.path.exists(out)
         quarantine = os.path.join(scratch, f"case{i}", "quarantine")
@@ -214,3 +214,70 @@ def test_text_lines_split_on_any_line_break_and_repair_bytes(spark, scratch):
         f.write(b"\xef\xbb\xbfa b\r\nc\rd\xff\ne\n")
     rows = sorted((r.line_no, r.line) for r in read_lines(spark, path).collect())
     assert rows == [(1, "a b"), (2, "c"), (3, "d�"), (4, "e")]
+
+
+def test_no_line_is_lost_when_the_scan_splits_anew(spark, scratch):
+    from linetally.sources.lines import read_lines
+
+    inputs = write_inputs(scratch, [[f"line {i}" for i in range(40_000)]])
+    numbered, plain = read_lines(spark, [*inputs, *inputs]), read_lines(spark, inputs, exact_numbers=False)
+    spark.conf.set("spark.sql.files.minPartitionNum", "32")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert {r.line_no: r.line for r in numbered.collect()} == {i + 1: f"line {i}" for i in range(40_000)}
+        assert [r.line for r in plain.orderBy("line_no").collect()] == [f"line {i}" for i in range(40_000)]
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_rerun_after_a_stop_between_quarantine_and_output(spark, scratch, monkeypatch):
+    inputs = write_inputs(scratch, [["t1\tu1\t[a]", "bad"]])
+    out, quarantine = os.path.join(scratch, "out"), os.path.join(scratch, "quarantine")
+
+    def stopped(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "write_kv", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.query_count_job(spark, inputs, out, quarantine, strict=False)
+    jobs.query_count_job(spark, inputs, out, quarantine, strict=False)
+    assert output_lines(out) == ["a\t1"]
+    assert [r.line for r in spark.read.parquet(quarantine).collect()] == ["bad"]
+    others = write_inputs(os.path.join(scratch, "others"), [["t1\tu1\t[b]"]])
+    with pytest.raises(FileExistsError, match="other inputs"):
+        jobs.query_count_job(spark, others, out + "-new", quarantine, strict=False)
+
+
+def test_ip_ranking_completes_its_own_outputs_only(spark, scratch, monkeypatch):
+    inputs = write_inputs(scratch, [["10.0.0.2 x"]])
+    out, write = os.path.join(scratch, "out"), jobs.write_kv
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "write_kv", lambda df, path, *args, **kwargs: None if path.endswith("-2") else write(df, path, *args, **kwargs))
+        jobs.ip_ranking_job(spark, inputs, out)
+    assert output_lines(jobs.ip_ranking_job(spark, inputs, out)[1]) == ["1\t10.0.0.2"]
+    others = write_inputs(os.path.join(scratch, "others"), [["10.0.0.3 x"]])
+    with pytest.raises(FileExistsError, match="other inputs"):
+        jobs.ip_ranking_job(spark, others, out)
+
+
+def test_shards_without_words_are_empty_files(spark, scratch):
+    out = os.path.join(scratch, "out")
+    jobs.write_sharded_word_counts_job(spark, write_inputs(scratch, [["a b"]]), out, shards=8)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 8
+    assert sorted(output_lines(out)) == ["A\t1", "B\t1"]
+
+
+def test_only_redelivered_files_are_shuffled_as_text(spark):
+    from conftest import tables
+    from linetally.plans import access
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = access.dedupe_access_log(spark, tables("odd"))
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 2

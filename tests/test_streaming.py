@@ -161,3 +161,30 @@ def test_history_merge_counts_each_file_once(spark, scratch):
     table = merge_ip_counts_with_history(spark, store, access_lines, saved_lines)
     expected = saved_counts.ip_count_with_history(spark, tables("odd"))
     assert not diff(table.collect(), expected.collect())
+
+
+STREAMS = {
+    "prose_lines": [(jobs.word_count_streaming, prose.word_count)],
+    "search_log": [(jobs.query_count_streaming, search.query_count), (jobs.top_queries_streaming, search.top_queries)],
+    "access_log": [(jobs.ip_count_streaming, access.ip_count)],
+    "payment_lines": [(jobs.top_payments_streaming, payments.top_payments)],
+}
+
+
+@pytest.mark.parametrize("table", STREAMS)
+def test_tables_of_many_part_files_are_streamed_whole(spark, scratch, table):
+    deliver(table, os.path.join(scratch, f"{table}.parquet"), 3)
+    for streamed, batch in STREAMS[table]:
+        assert [tuple(r) for r in streamed(spark, scratch).collect()] == [tuple(r) for r in batch(spark, scratch).collect()]
+
+
+def test_hourly_hits_of_many_part_files(spark, scratch):
+    deliver("access_log", os.path.join(scratch, "access_log.parquet"), 3)
+    hits = jobs.hourly_ip_hits_streaming(spark, scratch)
+    on_time = access.event_hours_of(read_line_table(spark, os.path.join(scratch, "access_log.parquet"))).where(~access.is_late())
+    assert hits.agg({"hits": "sum"}).first()[0] == on_time.count()
+
+
+def test_a_missing_table_is_not_an_empty_stream(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        jobs.word_count_streaming(spark, scratch)
