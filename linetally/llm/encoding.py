@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Words remembered by a task; twice as many at most are held at a time.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 200_000
 #: Characters of text that are encoded together.
 GROUP_CHARS = 1 << 20
 
