@@ -108,6 +108,12 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None], stagin
     return path
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has published itself in this run."""
+    target, fs = _hadoop_path(spark, path)
+    fs.delete(target, True)
+
+
 def kv_line(columns: Sequence[str | Column], sep: str = "\t") -> Column:
     """Render columns as one unquoted, unescaped line (NULL renders as empty)."""
     parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in columns]

@@ -107,8 +107,30 @@ def run_ip_count(lines: DataFrame, folders: StreamFolders, continuous: bool = Fa
     return run_keyed_counts(counts, ["ip"], folders, continuous)
 
 
+QUERY_COUNT_SCHEMA = "query string, cnt bigint"
+
+
+def _top_after(changed: DataFrame, before: DataFrame, k: int) -> DataFrame | None:
+    """The top ``k`` counts from the last top and the changed counts, or None if they can't tell.
+
+    Counts only grow, so a query outside both stays below the last top's
+    smallest count.  It can still move up when queries of the top catch up
+    with each other and leave fewer than ``k`` distinct counts.
+    """
+    floor, n = before.agg(F.min("cnt"), F.count_distinct("cnt")).first()
+    known = before.unionByName(changed).groupBy("query").agg(F.max("cnt").alias("cnt"))
+    if n < k:  # the last top held every query there was
+        return rank.top_k_distinct(known, "cnt", k)
+    known = known.where(F.col("cnt") >= floor)
+    return rank.top_k_distinct(known, "cnt", k) if known.select("cnt").distinct().count() >= k else None
+
+
 def run_top_queries(lines: DataFrame, folders: StreamFolders, k: int = TOP_QUERIES_K, continuous: bool = False) -> list[StreamingQuery]:
-    """Keep query counts, and after each batch write the current top-k (ties kept)."""
+    """Keep query counts, and after each batch write the current top-k (ties kept).
+
+    A batch looks at the last top and at the counts it has changed; the whole
+    count table is read only when these don't settle the new top.
+    """
     spark = lines.sparkSession
     counts = agg.count_by(extract.well_formed(extract.parse_queries(lines)).select("query"), "query")
     count_log = BatchLog(spark, f"{folders.store}/counts")
@@ -117,9 +139,14 @@ def run_top_queries(lines: DataFrame, folders: StreamFolders, k: int = TOP_QUERI
     def update(batch: DataFrame, batch_id: int) -> None:
         count_log.write(batch, batch_id)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            count_log.compact(lambda frame: upsert_view(frame, ["query"], ["cnt"]), "query string, cnt bigint", batch_id)
-        current = upsert_view(count_log.read("query string, cnt bigint", up_to=batch_id), ["query"], ["cnt"])
-        top_log.write(rank.top_k_distinct(current, "cnt", k), batch_id)
+            count_log.compact(lambda frame: upsert_view(frame, ["query"], ["cnt"]), QUERY_COUNT_SCHEMA, batch_id)
+        changed = spark.read.schema(QUERY_COUNT_SCHEMA).parquet(count_log.batch_path(batch_id))
+        top = _top_after(changed, top_log.latest(QUERY_COUNT_SCHEMA, before=batch_id), k)
+        if top is None:
+            current = upsert_view(count_log.read(QUERY_COUNT_SCHEMA, up_to=batch_id), ["query"], ["cnt"])
+            top = rank.top_k_distinct(current, "cnt", k)
+        top_log.write(top, batch_id)
+        top_log.remove_written(batch_id - COMPACT_EVERY)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(update)
     return _finish([_start(writer, f"{folders.checkpoint}/counts", continuous)], continuous)
@@ -159,13 +186,15 @@ def run_hourly_ip_hits(lines: DataFrame, folders: StreamFolders, lateness_hours:
             late_log.write(late, batch_id)
             clock_log.write(batch.agg(F.max("arrived_at").alias("max_arrived_at")), batch_id)
             if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-                hits_log.compact(lambda frame: add_view(frame, ["ip", "hour_start"], "hits"), HOURLY_SCHEMA, batch_id)
-            clocks = clock_log.read(CLOCK_SCHEMA, up_to=batch_id)
-            before = clocks.where(F.col("batch_id") < batch_id).select(F.max("max_arrived_at")).scalar()
-            now = clocks.select(F.max("max_arrived_at")).scalar()
-            end = F.col("hour_start") + window
-            current = add_view(hits_log.read(HOURLY_SCHEMA, up_to=batch_id), ["ip", "hour_start"], "hits")
-            final_log.write(current.where((end < now) & F.coalesce(end >= before, F.lit(True))), batch_id)
+                # In order of the hours, so that closing one reads little of the snapshot.
+                hits_log.compact(lambda frame: add_view(frame, ["ip", "hour_start"], "hits").orderBy("hour_start", "ip"), HOURLY_SCHEMA, batch_id)
+                clock_log.compact(lambda frame: frame.agg(F.max("max_arrived_at").alias("max_arrived_at")), CLOCK_SCHEMA, batch_id)
+            before, now = (clock_log.read(CLOCK_SCHEMA, up_to=i).agg(F.unix_micros(F.max("max_arrived_at"))).first()[0] for i in (batch_id - 1, batch_id))
+            closing = F.col("hour_start") < F.timestamp_micros(F.lit(now).cast("bigint")) - window
+            if before is not None:
+                closing &= F.col("hour_start") >= F.timestamp_micros(F.lit(before)) - window
+            hits = hits_log.read(HOURLY_SCHEMA, up_to=batch_id).where(closing)
+            final_log.write(add_view(hits, ["ip", "hour_start"], "hits"), batch_id)
         finally:
             batch.unpersist()
 
@@ -191,10 +220,9 @@ PAYER_STATE_SCHEMA = "payment int, arrived_at timestamp, file_name string, line_
 def run_top_payments(lines: DataFrame, folders: StreamFolders, k: int = TOP_PAYMENTS_K, continuous: bool = False) -> list[StreamingQuery]:
     """Keep the payer rows of the ``k`` largest distinct payments seen so far.
 
-    Values only enter the top k and never come back once pushed out, so the
-    state is just the rows of the current top values; each batch merges its
-    rows into the previous state and keeps the new top k.  Malformed lines go
-    to a quarantine log.
+    Values only enter the top k and never come back once pushed out, so each
+    batch adds just its own rows of the current top values; rows pushed out
+    later go when the log is folded.  Malformed lines go to a quarantine log.
     """
     spark = lines.sparkSession
     state_log = BatchLog(spark, f"{folders.store}/state")
@@ -206,9 +234,11 @@ def run_top_payments(lines: DataFrame, folders: StreamFolders, k: int = TOP_PAYM
             parsed = extract.parse_payments(batch)
             quarantine_log.write(extract.malformed_rows(parsed, "payment_lines"), batch_id)
             fresh = extract.well_formed(parsed).select("payment", "arrived_at", "file_name", "line_no", "user_id")
-            previous = state_log.latest(PAYER_STATE_SCHEMA, before=batch_id)
-            merged = previous.unionByName(fresh)
-            state_log.write(rank.top_k_distinct(merged, "payment", k), batch_id)
+            known = state_log.read(PAYER_STATE_SCHEMA, up_to=batch_id - 1).select("payment")
+            values = known.union(fresh.select("payment")).distinct().orderBy(F.desc("payment")).limit(k)
+            state_log.write(fresh.join(F.broadcast(values), "payment", "left_semi"), batch_id)  # k values at most
+            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+                state_log.compact(lambda frame: rank.top_k_distinct(frame.drop("batch_id"), "payment", k), PAYER_STATE_SCHEMA, batch_id)
         finally:
             batch.unpersist()
 
@@ -216,8 +246,8 @@ def run_top_payments(lines: DataFrame, folders: StreamFolders, k: int = TOP_PAYM
     return _finish([_start(writer, f"{folders.checkpoint}/state", continuous)], continuous)
 
 
-def top_payments_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    state = BatchLog(spark, f"{folders.store}/state").latest(PAYER_STATE_SCHEMA)
+def top_payments_table(spark: SparkSession, folders: StreamFolders, k: int = TOP_PAYMENTS_K) -> DataFrame:
+    state = rank.top_k_distinct(BatchLog(spark, f"{folders.store}/state").read(PAYER_STATE_SCHEMA).drop("batch_id"), "payment", k)
     return payers_by_payment_of(state).orderBy(F.desc("payment"))
 
 

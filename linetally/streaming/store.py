@@ -8,7 +8,9 @@ already committed is skipped, so every batch lands exactly once.  Reading the
 log folds it into the current table: *upsert* logs keep the newest row per
 key, *add* logs sum increments per key.  :meth:`BatchLog.compact` folds all
 batches up to one id into a snapshot; later reads start from the newest
-snapshot, so reading stays cheap however many batches have run.
+snapshot, so reading stays cheap however many batches have run.  What two
+snapshots cover is removed, if the same log object has written it, so the
+folder of a long-running job does not grow with its number of batches.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.sources.sinks import is_committed, list_children, publish
+from linetally.sources.sinks import is_committed, list_children, publish, remove_made
 
 
 class BatchLog:
@@ -27,6 +29,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, int] = {}  # folders made by this object, with their last batch
 
     @property
     def batches_dir(self) -> str:
@@ -52,6 +55,7 @@ class BatchLog:
         if is_committed(self.spark, path):
             return False
         publish(self.spark, path, lambda out: df.write.parquet(out), staging_parent=f"{self.root}/_staging")
+        self._written[path] = batch_id
         return True
 
     def snapshot_path(self, batch_id: int) -> str:
@@ -92,15 +96,27 @@ class BatchLog:
         """Fold the log up to ``up_to`` into a snapshot (rows without batch id).
 
         ``fold`` turns the log into the current table (e.g. :func:`upsert_view`).
-        Returns False when that snapshot already exists.
+        Returns False when that snapshot already exists.  The snapshot before
+        this one and the batches after it stay, for readers that began earlier.
         """
         path = self.snapshot_path(up_to)
         if is_committed(self.spark, path):
             return False
         folded = fold(self.read(schema, up_to))
         publish(self.spark, path, lambda out: folded.write.parquet(out), staging_parent=f"{self.root}/_staging")
+        older = [i for i in self.snapshot_ids() if i < up_to]
+        if older:
+            self.remove_written(older[-1])
+        self._written[path] = up_to
         return True
 
+    def remove_written(self, covered: int) -> None:
+        """Remove the batches up to ``covered`` and the snapshots before it, as far as this object made them."""
+        kept = self.snapshot_path(covered)
+        for path in [p for p, last in self._written.items() if last <= covered and p != kept]:
+            remove_made(self.spark, path)
+            del self._written[path]
+
     def latest(self, schema: str, before: int | None = None) -> DataFrame:
         """The rows of the newest committed batch (optionally older than ``before``)."""
         names = [n for n in list_children(self.spark, self.batches_dir) if n.startswith("batch_id=")]

@@ -163,6 +163,92 @@ def test_history_merge_counts_each_file_once(spark, scratch):
     assert not diff(table.collect(), expected.collect())
 
 
+def test_history_merge_sets_malformed_saved_lines_aside(spark, scratch):
+    from datetime import datetime
+
+    from linetally.sources.lines import LINE_SCHEMA
+    from linetally.streaming.incremental import merge_ip_counts_with_history
+
+    at = datetime(2026, 11, 1)
+    saved = spark.createDataFrame([("c", 1, at, "10.0.0.1\t5"), ("c", 2, at, "10.0.0.1\tmany"), ("c", 3, at, "10.0.0.2")], LINE_SCHEMA)
+    fresh = spark.createDataFrame([("a", 1, at, "10.0.0.1 - -")], LINE_SCHEMA)
+    store = os.path.join(scratch, "store")
+    for _ in range(2):
+        table = merge_ip_counts_with_history(spark, store, fresh, saved)
+    assert [tuple(r) for r in table.collect()] == [("10.0.0.1", 6)]
+    aside = IncrementalCounts(spark, store, "ip").malformed_lines()
+    assert sorted(r.line_no for r in aside.collect()) == [2, 3]
+
+
+def test_stored_rows_do_not_grow_with_the_number_of_batches(spark, scratch):
+    from linetally.streaming.store import BatchLog, add_view
+
+    log = BatchLog(spark, os.path.join(scratch, "log"))
+    stored = []
+    for i in range(12):
+        log.write(spark.createDataFrame([("a", 1), ("b", i)], "k string, n bigint").coalesce(1), i)
+        if i % 2:
+            log.compact(lambda frame: add_view(frame, ["k"], "n"), "k string, n bigint", i)
+            stored.append(len(log.committed_ids()) + len(log.snapshot_ids()))
+    assert stored[-1] == stored[1]
+    assert sorted(map(tuple, add_view(log.read("k string, n bigint"), ["k"], "n").collect())) == [("a", 12), ("b", 66)]
+
+
+def test_a_log_keeps_batches_of_earlier_runs(spark, scratch):
+    from linetally.streaming.store import BatchLog
+
+    root = os.path.join(scratch, "log")
+    BatchLog(spark, root).write(spark.range(1), 0)
+    later = BatchLog(spark, root)
+    later.write(spark.range(1), 1)
+    later.remove_written(1)
+    assert later.committed_ids() == [0]
+
+
+@pytest.mark.parametrize("changed, expected", [
+    ([("c", 4)], [("a", 5), ("c", 4)]),  # c overtakes b
+    ([("b", 5)], None),  # a and b are level now, so the second place goes to a query seen long ago
+    ([("b", 5), ("c", 6)], [("a", 5), ("b", 5), ("c", 6)]),
+])
+def test_top_counts_after_a_batch(spark, changed, expected):
+    schema = "query string, cnt bigint"
+    before = spark.createDataFrame([("a", 5), ("b", 3)], schema)
+    top = jobs._top_after(spark.createDataFrame(changed, schema), before, 2)
+    assert (None if top is None else sorted(map(tuple, top.collect()))) == expected
+
+
+def test_streams_with_folded_state_match_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    for table in ("search_log", "payment_lines", "access_log"):
+        deliver(table, os.path.join(scratch, table), 6)
+    folders = {name: jobs.StreamFolders.under(os.path.join(scratch, "job", name)) for name in ("q", "p", "h")}
+    stream = lambda table: stream_line_folder(spark, os.path.join(scratch, table), max_files_per_trigger=1)
+    jobs.run_top_queries(stream("search_log"), folders["q"])
+    jobs.run_top_payments(stream("payment_lines"), folders["p"])
+    jobs.run_hourly_ip_hits(stream("access_log"), folders["h"])
+    from linetally.streaming.store import BatchLog
+
+    top = BatchLog(spark, f"{folders['q'].store}/top").latest("query string, cnt bigint")
+    assert not diff(top.collect(), search.top_queries(spark, tables("odd")).select("query", "cnt").collect())
+    assert jobs.top_payments_table(spark, folders["p"]).collect() == payments.top_payments(spark, tables("odd")).collect()
+    final = spark.read.parquet(os.path.join(folders["h"].store, "final", "batches")).drop("batch_id")
+    assert not diff(final.collect(), jobs.closed_hours(spark, folders["h"]).collect())
+
+
+def test_merges_read_one_snapshot_and_the_runs_after_it(spark, scratch, monkeypatch):
+    from linetally.streaming import incremental
+
+    monkeypatch.setattr(incremental, "SNAPSHOT_EVERY", 2)
+    lines = read_line_table(spark, os.path.join(tables("odd"), "prose_lines.parquet"))
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    store = IncrementalCounts(spark, os.path.join(scratch, "store"), "word")
+    for i in range(3):
+        assert store.merge(lines.where(lines.file_name.isin(files[i::3])), prose.word_counts_of) == i + 1
+    assert len(store.table().inputFiles()) > 0 and not any("/run=1/" in f or "/run=2/" in f for f in store.table().inputFiles())
+    assert store.merge(lines, prose.word_counts_of) is None
+    assert not diff(store.table().collect(), prose.word_count(spark, tables("odd")).collect())
+
+
 STREAMS = {
     "prose_lines": [(jobs.word_count_streaming, prose.word_count)],
     "search_log": [(jobs.query_count_streaming, search.query_count), (jobs.top_queries_streaming, search.top_queries)],
