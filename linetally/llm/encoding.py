@@ -18,6 +18,7 @@ GROUP_CHARS = 1 << 20
 
 #: A space or newline next to other white space or at an end of the text.
 _LOOSE_SPACE = re.compile(r"(?:\A|\s)[ \n]|[ \n](?:\s|\Z)")
+_PLAIN_WORD = re.compile(r" [A-Za-z]+")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -48,6 +49,10 @@ class WordwiseEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._ignores_case = self._tokenizer.encode("Aa", add_special_tokens=False).ids == self._tokenizer.encode("aa", add_special_tokens=False).ids
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens, self._closes = np.zeros((2, max(vocabulary.values(), default=0) + 1), bool)
+        for token, i in vocabulary.items():
+            self._opens[i], self._closes[i] = token.startswith("Ġ"), token.endswith("</w>")
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -65,14 +70,37 @@ class WordwiseEncoder:
                 new.append(stem)
             else:
                 self._known[stem] = ids
-        for start in range(0, len(new), 4096):
-            part = new[start:start + 4096]
+        plain = [stem for stem in new if _PLAIN_WORD.fullmatch(stem)]
+        other = [stem for stem in new if not _PLAIN_WORD.fullmatch(stem)]
+        for start in range(0, len(plain), 4096):
+            part = plain[start:start + 4096]
+            if (found := self._encode_plain(part)) is None:
+                other += part
+            else:
+                self._known.update(zip(part, found))
+        for start in range(0, len(other), 4096):
+            part = other[start:start + 4096]
             for stem, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self._known[stem] = np.array(found.ids, self.id_type).tobytes()
         for piece, (stem, mark) in ends.items():
             if piece not in self._known:
                 self._known[piece] = self._known[stem] + (self._known[mark] if mark else b"")
 
+    def _encode_plain(self, words: list[str]) -> list[bytes] | None:
+        """Ids of words of a space and letters, encoded as one text, which takes half the time.
+
+        The tokens that open or close a word tell where to cut; None if they don't.
+        """
+        ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, self.id_type)
+        if self._closes.any():
+            cuts = np.append(0, np.flatnonzero(self._closes[ids]) + 1)
+        else:
+            cuts = np.append(np.flatnonzero(self._opens[ids]), len(ids))
+        if len(cuts) != len(words) + 1 or cuts[0] != 0 or cuts[-1] != len(ids):
+            return None
+        data, cuts = ids.tobytes(), (cuts * self.id_type.itemsize).tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def _split_end(self, piece: str) -> tuple[str, str]:
         """A word and the comma or full stop behind it, which is always a token of its own."""
         mark = piece[-1:] if piece[-1:] in (",", ".") and piece[-2:-1].isalpha() else ""
