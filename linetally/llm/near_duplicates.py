@@ -13,11 +13,16 @@ component are compared with every other document of the region in a second
 scan, so a copy whose only partner is another copy is found as well.  Longer
 signatures, made for crowded documents only, tell near copies from documents
 that merely share a long passage, so few candidates need their texts compared.
+
+A task holds a region only in part if the region is very large or lies on the
+edge of the task's rows.  The documents of such regions are also joined on the
+rarest of their shingles, which finds every pair among them that overlaps enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +44,33 @@ SMALL_REGION = 24
 REGION_BLOCK = 4096
 #: Values of the longer signatures of crowded documents.
 LONG_VALUES = 512
+#: Shingles that more documents hold are common: two documents that share no others are near copies only if common ones fill them.
+COMMON = 64
 
 _FACTORS = np.random.default_rng(71).integers(1, 2**63, LONG_VALUES, dtype=np.uint64) | np.uint64(1)
 
 
+def _shingle_codes(texts, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text as hashes, and the text each belongs to, in order of text and hash."""
+    words = find_words(texts.lowered(), NOT_SPACE)
+    code, at = word_windows(words, shingle)
+    owner = words.text[at]
+    count = np.bincount(words.text, minlength=texts.n_texts)
+    short = count[words.text] < shingle
+    if short.any():  # fewer words than a shingle has: the whole sequence is one
+        own, text = words.code[short], words.text[short]
+        first = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
+        place = (np.arange(len(own)) - np.repeat(first, np.diff(np.append(first, len(own))))).astype(np.uint64)
+        whole = mix(np.add.reduceat(mix(own + place), first) + count[text[first]].astype(np.uint64))
+        code, owner = np.append(code, whole), np.append(owner, text[first])
+    if not len(code):
+        return code, owner
+    order = np.lexsort((code, owner))
+    code, owner = code[order], owner[order]
+    fresh = np.concatenate(([True], (code[1:] != code[:-1]) | (owner[1:] != owner[:-1])))
+    return code[fresh], owner[fresh]
+
+
 def _signatures(shingle: int, values: int = VALUES):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,23 +78,9 @@ def _signatures(shingle: int, values: int = VALUES):
             size, high, low = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
             signature = np.zeros((n, values), ">u2")
             for texts in text_slices(batch["text"]):
-                words = find_words(texts.lowered(), NOT_SPACE)
-                code, at = word_windows(words, shingle)
-                owner = words.text[at]
-                count = np.bincount(words.text, minlength=texts.n_texts)
-                short = count[words.text] < shingle
-                if short.any():  # fewer words than a shingle has: the whole sequence is one
-                    own, text = words.code[short], words.text[short]
-                    first = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
-                    place = (np.arange(len(own)) - np.repeat(first, np.diff(np.append(first, len(own))))).astype(np.uint64)
-                    whole = mix(np.add.reduceat(mix(own + place), first) + count[text[first]].astype(np.uint64))
-                    code, owner = np.append(code, whole), np.append(owner, text[first])
+                code, owner = _shingle_codes(texts, shingle)
                 if not len(code):
                     continue
-                order = np.lexsort((code, owner))
-                code, owner = code[order], owner[order]
-                fresh = np.concatenate(([True], (code[1:] != code[:-1]) | (owner[1:] != owner[:-1])))
-                code, owner = code[fresh], owner[fresh]
                 first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
                 rows = texts.first_row + owner[first]
                 size[rows] = np.diff(np.append(first, len(code)))
@@ -127,7 +141,10 @@ def _region_pairs(signature: np.ndarray, component: np.ndarray, longer: np.ndarr
 
 
 def _neighbours(threshold: float, complete: bool):
-    """Scan one sorted order after another and pair up the documents of each region."""
+    """Scan one sorted order after another and pair up the documents of each region.
+
+    Documents of regions that may go on in rows not held here are paired with themselves.
+    """
     shared = 1 + 2 * SHARED_VALUES
 
     def pairs(keys: np.ndarray, ids: np.ndarray, component: np.ndarray, longer: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -139,8 +156,15 @@ def _neighbours(threshold: float, complete: bool):
             a, b = _region_pairs(keys[rows, 1:].copy().view(">u2"), component[rows], longer[rows] if complete else None, threshold)
             yield ids[rows][a], ids[rows][b]
 
+    def cut_off(keys: np.ndarray, ids: np.ndarray, heads: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for head in heads:
+            part = ids[(keys[:, :shared] == head).all(1)]
+            if complete or len(part) <= SMALL_REGION:  # the complete scan sees to the larger ones
+                yield part, part
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
+        begun = None  # head of the region that may have begun in earlier rows
         for batch in batches:
             n = batch.num_rows
             if not n:
@@ -152,15 +176,19 @@ def _neighbours(threshold: float, complete: bool):
                 held.append(tuple(x[start:start + REGION_BLOCK] for x in rows))
                 table = [np.concatenate(x) for x in zip(*held)]
                 keys = table[0]
+                begun = keys[0, :shared] if begun is None else begun
                 same = (keys[:, :shared] == keys[-1, :shared]).all(1)
                 last = int(np.argmax(same))  # the last region may go on in the next rows
                 done = last if len(keys) - last <= REGION_BLOCK else len(keys)
                 if done:
-                    yield from emit(pairs(*(x[:done] for x in table)))
+                    heads = [begun] if done == last else [begun, keys[-1, :shared]]
+                    yield from emit(chain(pairs(*(x[:done] for x in table)), cut_off(keys[:done], table[1][:done], heads)))
+                    begun = heads[-1]
                 keep = last if done == last else len(keys) - SMALL_REGION
                 held = [tuple(x[keep:] for x in table)]
         if held:
-            yield from emit(pairs(*(np.concatenate(x) for x in zip(*held))))
+            table = [np.concatenate(x) for x in zip(*held)]
+            yield from emit(chain(pairs(*table), cut_off(*table[:2], [begun, table[0][-1, :shared]])))
 
     def emit(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         both = list(found)
@@ -189,6 +217,8 @@ def crowded_documents(signatures: DataFrame) -> DataFrame:
 def forest_candidates(signatures: DataFrame, threshold: float) -> DataFrame:
     """Distinct pairs (a, b), a < b, of neighbours in any of the sorted orders.
 
+    A pair (a, a) says that a task held only a part of one of a's regions.
+
     ``signatures`` has doc_id, signature and the component found so far; pairs
     inside one component are left out.  With a column ``longer`` crowded
     regions are compared in full.  The orders are range-partitioned on the
@@ -201,6 +231,55 @@ def forest_candidates(signatures: DataFrame, threshold: float) -> DataFrame:
     return rows.mapInArrow(_neighbours(threshold, complete), "a long, b long").distinct()
 
 
+def _listed_shingles(shingle: int):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            for texts in text_slices(batch["text"]):
+                code, owner = _shingle_codes(texts, shingle)
+                ends = np.cumsum(np.bincount(owner, minlength=texts.n_texts))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(code.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[texts.first_row:texts.first_row + texts.n_texts]), lists], ["doc_id", "shingles"])
+
+    return scan
+
+
+def rare_shingle_pairs(docs: DataFrame, components: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, with every pair in different components that overlaps by ``percent``.
+
+    With the shingles of all documents in one order, rarest first, two such
+    documents share one of the first ``100 - percent`` percent of each.  If all
+    they share is common, the other shingles of both are few.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    listed = write_once(in_small_batches(rows).mapInArrow(_listed_shingles(shingle), "doc_id long, shingles array<long>"), "shingles")
+    single = listed.select("doc_id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("code"))
+    shared = materialize(single.groupBy("code").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"))
+    ranked = single.join(small_enough(shared), "code").groupBy("doc_id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "code"))).alias("found"),
+        (F.col("n") - F.count_if(F.col("holders") > COMMON)).alias("own"))
+    # Shingles that no other document holds come first and pair with nothing.
+    first = F.expr(f"n - ({percent} * n + 99) div 100 + 1 - (n - size(found))").cast("int")
+    leading = ranked.where(first > 0).select("doc_id", "n", "own", F.explode(F.slice("found", F.lit(1), first)).alias("s"))
+    leading = materialize(leading.join(components, "doc_id").select("doc_id", "component", "n", "own", "s.code", "s.holders"))
+
+    def joined(left: DataFrame, right: DataFrame, *more) -> DataFrame:
+        x, y = left.alias("x"), right.alias("y")
+        near = F.expr(f"x.code = y.code and x.component <> y.component and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
+        for condition in more:
+            near = near & F.expr(condition)
+        return x.join(y, near).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+
+    rare, common = leading.where(F.col("holders") <= COMMON), leading.where(F.col("holders") > COMMON)
+    # Of the documents with a common shingle, those of the largest component need no comparison with each other.
+    largest = common.groupBy("code", "component").count().groupBy("code").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    apart = common.join(largest, "code").where("component <> largest").drop("largest")
+    # Without a rare shingle in both, all rare ones differ, and as many common ones as one document has more than the other.
+    differ = "x.own + y.own + abs((x.n - x.own) - (y.n - y.own))"
+    filled = f"({differ}) * {100 + percent} <= {100 - percent} * (x.n + y.n)"
+    return materialize(joined(rare, rare, "x.doc_id < y.doc_id").union(joined(apart, common, filled)).distinct())
+
+
 def shingle_set(text: str | None, shingle: int) -> set:
     words = (text or "").encode().translate(_LOWER_TABLE).split()
     if len(words) < shingle:
@@ -262,18 +341,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     classes = materialize(classes)
     heads = classes.select(F.col("representative").alias("doc_id"), "signature")
 
-    pairs = materialize(forest_candidates(heads.withColumn("component", F.col("doc_id")), percent / 100))
+    near = materialize(forest_candidates(heads.withColumn("component", F.col("doc_id")), percent / 100))
+    pairs, cut = near.where("a <> b"), near.where("a = b")
     links = confirmed_links(docs, pairs, shingle, percent)
     found = materialize(connected_components(links))
 
+    def labelled(some: DataFrame) -> DataFrame:
+        return some.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
     # Second scan: whatever still stands apart from its crowded region, against all of it.
     crowded = crowded_documents(heads)
     if not crowded.isEmpty():
         longer = shingle_signatures(docs.join(small_enough(crowded), "doc_id", "left_semi"), shingle, LONG_VALUES)
-        labelled = heads.join(longer.select("doc_id", F.col("signature").alias("longer")), "doc_id").join(
-            found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        rest = materialize(forest_candidates(labelled, percent / 100).join(pairs, ["a", "b"], "left_anti"))
-        more = confirmed_links(docs, rest, shingle, percent)
+        both = heads.join(longer.select("doc_id", F.col("signature").alias("longer")), "doc_id")
+        rest = materialize(forest_candidates(labelled(both), percent / 100).join(pairs, ["a", "b"], "left_anti"))
+        cut = cut.union(rest.where("a = b"))
+        more = confirmed_links(docs, rest.where("a <> b"), shingle, percent)
+        if not more.isEmpty():
+            links = links.union(more)
+            found = materialize(connected_components(links))
+
+    # Regions that no task held as a whole.
+    cut = materialize(cut.select(F.col("a").alias("doc_id")).distinct())
+    if not cut.isEmpty():
+        parted = docs.join(small_enough(cut), "doc_id", "left_semi")
+        more = confirmed_links(docs, rare_shingle_pairs(parted, labelled(cut), shingle, percent), shingle, percent)
         if not more.isEmpty():
             found = materialize(connected_components(links.union(more)))
 

@@ -40,6 +40,32 @@ def test_pairs_inside_a_crowded_region(spark):
     assert classes(found) == brute_force.near_duplicates(texts, 3, 85)
 
 
+def test_pairs_across_the_blocks_of_a_region(spark, monkeypatch):
+    """A region of many blocks, where each document has one partner at about the least overlap."""
+    monkeypatch.setattr(nd, "REGION_BLOCK", 32)
+    rng = random.Random(8)
+    template, texts = made_up.text(rng, 200), {}
+    for _ in range(300):
+        own = template + " " + made_up.text(rng, 45)
+        texts[len(texts)] = own
+        texts[len(texts)] = made_up.with_changes(rng, own, 6)
+    found = nd.near_duplicates(made_up.documents(spark, texts), 3, 85)
+    assert classes(found) == brute_force.near_duplicates(texts, 3, 85)
+
+
+def test_rare_shingles_meet_every_near_copy(spark):
+    """Own parts of every size beside a shared template, some of them too small to tell documents apart."""
+    rng = random.Random(5)
+    template, texts = made_up.text(rng, 150), {}
+    for i in range(180):
+        texts[i] = made_up.with_changes(rng, template, i % 4) + " " + made_up.text(rng, i % 45)
+    docs = made_up.documents(spark, texts)
+    pairs = nd.rare_shingle_pairs(docs, docs.selectExpr("doc_id", "doc_id as component"), 5, 80)
+    sets = {i: nd.shingle_set(text, 5) for i, text in texts.items()}
+    near = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert near and near <= {tuple(pair) for pair in pairs.collect()}
+
+
 def test_only_the_smallest_of_a_class_is_kept(spark):
     rng = random.Random(1)
     original = made_up.text(rng, 80)
