@@ -29,9 +29,15 @@ BASE_PHRASES = {
 NOTICES = {
     "gnu general public license version 3": "gpl-3",
     "gnu general public license version 2": "gpl-2",
+    # Headers of source files; they end at the version and stay short, so that it is compared word for word.
+    "gnu general public license as published by the free software foundation either version 3": "gpl-3",
+    "gnu general public license as published by the free software foundation either version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation version 3": "gpl-3",
+    "gnu general public license as published by the free software foundation version 2": "gpl-2",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl-3",
     "mozilla public license version 2 0": "mpl-2",
+    "mozilla public license v 2 0": "mpl-2",
     "creative commons attribution sharealike": "cc-by-sa",
     "creative commons attribution noncommercial": "cc-by-nc",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "

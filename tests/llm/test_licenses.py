@@ -41,5 +41,15 @@ def test_changed_copies_of_a_long_notice(spark):
     assert [span.start for span in found[5][2]] == [start, start + len(words) + 50]
 
 
+def test_headers_of_source_files(spark):
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n")
+    mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. {}. If a copy of the MPL was not distributed */"
+    texts = {1: gpl.format(3), 2: gpl.format(2), 3: gpl.format(2).replace(", either", ";"), 4: gpl.format(1), 5: mpl.format("2.0"), 6: mpl.format("1.1"),
+             7: gpl.format(3).replace("GNU General", "GNU Lesser General"), 8: gpl.format(3) + gpl.format(2)}
+    found = made_up.table_of(find_licenses(made_up.documents(spark, texts)), "doc_id", "labels", "n_base")
+    assert [found[i] for i in texts] == [("gpl-3", 0), ("gpl-2", 0), ("gpl-2", 0), ("", 0), ("mpl-2", 0), ("", 0), ("lgpl", 0), ("gpl-2,gpl-3", 0)]
+
+
 def test_empty_table(spark):
     assert find_licenses(made_up.documents(spark, {})).count() == 0
