@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.shingles import once, run_hashes, run_places, words_of
-from linetally.llm.tables import drop_documents, materialize, read_corpus_table, small_enough
+from linetally.llm.tables import drop_rows, keyed_by_row, materialize, read_corpus_table, small_enough
 
 #: Most documents whose candidate places are sent to every task.
 BROADCAST_DOCUMENTS = 200_000
@@ -89,4 +89,4 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents without any window of a benchmark item."""
-    return drop_documents(docs, benchmark_hits(docs, items).where("n_hit > 0"))
+    return drop_rows(docs, benchmark_hits(keyed_by_row(docs), items).where("n_hit > 0"))

@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.components import connected_components
-from linetally.llm.tables import drop_documents, in_small_batches, materialize, read_corpus_table, small_enough, write_once
+from linetally.llm.tables import (
+    drop_documents, drop_rows, in_small_batches, keyed_by_row, materialize, read_corpus_table, row_key, small_enough, with_row_key, write_once)
 from linetally.llm.words import NOT_SPACE, find_words, mix, text_slices, word_windows
 
 ORDERS = 12
@@ -388,5 +389,16 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that nearly repeat an earlier one."""
-    return drop_documents(docs, near_duplicates(docs, shingle, percent).where("not kept"))
+    """The documents without those that nearly repeat an earlier one.
+
+    Rows without a doc_id come after all others; of rows with the same id and text one stays.
+    """
+    if docs.where("doc_id is null").isEmpty() and not _repeats_ids(docs):
+        return drop_documents(docs, near_duplicates(docs, shingle, percent).where("not kept"))
+    docs = write_once(with_row_key(docs).dropDuplicates(["row_key"]), "rows").select("doc.*")
+    # Numbers in the order of the ids stand for them.
+    order = docs.select("doc_id", row_key().alias("row_key")).orderBy(F.col("doc_id").asc_nulls_last(), "row_key")
+    numbers = materialize(order.select("row_key", F.monotonically_increasing_id().alias("number")))
+    texts = keyed_by_row(docs).withColumnRenamed("doc_id", "row_key").join(numbers, "row_key").select(F.col("number").alias("doc_id"), "text")
+    gone = near_duplicates(write_once(texts, "numbered"), shingle, percent).where("not kept")
+    return drop_rows(docs, gone.join(numbers, gone["doc_id"] == numbers["number"]).select(F.col("row_key").alias("doc_id")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.session import checkpoint_root, fresh_work_dir
@@ -55,6 +55,27 @@ def small_enough(stored: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= limit else stored
 
 
+def row_key() -> Column:
+    """64 bits that name a row by its id and text, for tables where ids are missing or repeated."""
+    return F.xxhash64(F.col("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def keyed_by_row(docs: DataFrame) -> DataFrame:
+    """The texts, with the key of their row as ``doc_id``."""
+    return docs.select(row_key().alias("doc_id"), "text")
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Each row whole in the column ``doc``, so its columns may have any name, and its ``row_key``."""
+    return docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"), row_key().alias("row_key"))
+
+
+def drop_rows(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """The rows whose key is not a doc_id of ``removed``; texts are not moved if the list is short."""
+    removed = small_enough(materialize(removed.select(F.col("doc_id").alias("row_key")).distinct()))
+    return with_row_key(docs).join(removed, "row_key", "left_anti").select(*(F.col(f"doc.`{name}`") for name in docs.columns))
+
+
 def drop_documents(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """The documents whose doc_id is not in ``removed``; texts are not moved if the list is short."""
     removed = small_enough(materialize(removed.select("doc_id").distinct()))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.tables import drop_documents, in_small_batches, read_corpus_table
+from linetally.llm.tables import drop_rows, in_small_batches, keyed_by_row, read_corpus_table
 from linetally.llm.words import LETTER_OR_DIGIT, TextSlice, find_words, mix, text_slices
 
 BITS = 17
@@ -174,4 +174,4 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, cut: float = 0.3) -> DataFrame:
     """The documents that score below ``cut``."""
-    return drop_documents(docs, score_toxicity(docs, fit_toxicity(docs, labels), cut).where("predicted = 1"))
+    return drop_rows(docs, score_toxicity(keyed_by_row(docs), fit_toxicity(docs, labels), cut).where("predicted = 1"))

@@ -6,6 +6,9 @@ import random
 
 import corpus_pipeline
 import made_up
+from linetally.llm.decontamination import drop_contaminated
+from linetally.llm.near_duplicates import keep_one_of_each
+from linetally.llm.toxicity import drop_toxic
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -47,6 +50,25 @@ def test_each_kind_of_document_goes_where_it_should(spark, scratch):
     assert {row.doc_id for row in windows.select("doc_id").distinct().collect()} == set(kept)
 
 
+def test_missing_and_repeated_ids(spark):
+    rng = random.Random(4)
+    clean, other, item = made_up.text(rng, 60), made_up.text(rng, 60), made_up.text(rng, 20)
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    left = lambda df: sorted(((row.doc_id, row.text) for row in df.collect()), key=str)
+
+    leak = f"{other} {item}"
+    assert left(drop_contaminated(table([(None, leak), (1, leak), (1, clean), (None, clean)]), table([(1, item)]).withColumnRenamed("doc_id", "item_id"))) == left(
+        table([(1, clean), (None, clean)]))
+    assert left(keep_one_of_each(table([(1, clean), (1, clean), (1, other), (None, other), (None, item), (2, clean)]))) == left(
+        table([(1, clean), (1, other), (None, item)]))
+
+    texts = [(i, made_up.text(rng, 70) + (". grubnok smorfat" if i % 5 == 0 else "")) for i in range(500)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(500)], "doc_id long, toxic int")
+    toxic = f"{other}. grubnok smorfat"
+    kept = left(drop_toxic(table([*texts, (None, toxic), (900, toxic), (900, clean)]), labels))
+    assert (900, clean) in kept and toxic not in [text for _, text in kept]
+
+
 def test_empty_tables(spark, scratch):
     write_tables(spark, scratch, {}, [], [])
     assert corpus_pipeline.run(spark, scratch).count() == 0
