@@ -30,7 +30,7 @@ from linetally.llm.words import find_words, mix, text_slices
 MAX_WORDS = 4
 #: One document in this many proposes phrases.
 SAMPLE = 8
-#: Size of the bit table: 16 MB, for some 20 million phrases; more only cost more counting.
+#: Greatest size of the bit table: 16 MB, for some 20 million phrases; more only cost more counting.
 TABLE_BITS = 27
 
 _BYTES = np.arange(256)
@@ -45,23 +45,20 @@ _ARROW = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.s
 class CodeTable:
     """A set of 64-bit codes that may hold more than was put in, never less."""
 
-    def __init__(self, bits: np.ndarray | None = None):
-        self.bits = np.zeros(1 << (TABLE_BITS - 6), np.uint64) if bits is None else bits
-
-    def joined_with(self, codes: DataFrame) -> CodeTable:
-        """With the column ``code``; tasks merge the bits, the driver gets one table at most."""
-        mask = F.lit((1 << TABLE_BITS) - 1)
-        places = codes.select(F.explode(F.array(F.col("code").bitwiseAND(mask), F.shiftrightunsigned("code", TABLE_BITS).bitwiseAND(mask))).alias("place"))
+    def __init__(self, codes: DataFrame):
+        """The column ``code``; tasks merge the bits, so the driver gets one table at most."""
+        self.exponent = min(TABLE_BITS, max(10, (16 * codes.count()).bit_length()))
+        mask = F.lit((1 << self.exponent) - 1)
+        places = codes.select(F.explode(F.array(F.col("code").bitwiseAND(mask), F.shiftrightunsigned("code", 32).bitwiseAND(mask))).alias("place"))
         merged = places.groupBy(F.shiftright("place", 6).alias("word")).agg(
             F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow()
-        bits = self.bits.copy()
-        bits[merged["word"].to_numpy()] |= merged["bits"].to_numpy().view(np.uint64)
-        return CodeTable(bits)
+        self.bits = np.zeros(1 << (self.exponent - 6), np.uint64)
+        self.bits[merged["word"].to_numpy()] = merged["bits"].to_numpy().view(np.uint64)
 
     def holds(self, codes: np.ndarray) -> np.ndarray:
-        mask = np.uint64((1 << TABLE_BITS) - 1)
+        mask = np.uint64((1 << self.exponent) - 1)
         found = np.ones(len(codes), np.uint64)
-        for place in (codes & mask, (codes >> np.uint64(TABLE_BITS)) & mask):
+        for place in (codes & mask, (codes >> np.uint64(32)) & mask):
             found &= self.bits[place >> np.uint64(6)] >> (place & np.uint64(63))
         return found.astype(bool)
 
@@ -122,19 +119,20 @@ def _count_phrases(earlier, proposed):
     return count
 
 
-def _frequent(texts: DataFrame, min_count: int, proposed: CodeTable) -> DataFrame:
+def _frequent(texts: DataFrame, min_count: int, proposed: DataFrame) -> DataFrame:
     """All phrases of (lang, text) that occur ``min_count`` times, and the number of words per language."""
     context, found, earlier = texts.sparkSession.sparkContext, [], None
     while True:
-        sent = context.broadcast(proposed)
+        sent = context.broadcast(CodeTable(reduce(DataFrame.union, [proposed, *(counts.select("code") for counts in found)])))
         counts = in_small_batches(texts).mapInArrow(_count_phrases(earlier, sent), _COUNTS)
         counts = counts.groupBy("lang", "size", "phrase", "code").agg(F.sum("n").alias("n"))
-        counts = write_once(counts.where((F.col("n") >= min_count) | (F.col("size") == 0)), "phrase-counts")
-        found.append(counts.where("phrase is not null"))
-        missed = counts.where("phrase is null")
-        if missed.isEmpty():
-            return reduce(DataFrame.union, found)
-        earlier, proposed = sent, proposed.joined_with(missed)
+        found.append(write_once(counts.where((F.col("n") >= min_count) | (F.col("size") == 0)), "phrase-counts"))
+        if earlier:
+            earlier.destroy()
+        earlier = sent
+        if found[-1].where("phrase is null").isEmpty():
+            earlier.destroy()
+            return reduce(DataFrame.union, found).where("phrase is not null")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 30) -> DataFrame:
@@ -148,7 +146,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30) -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text", row_key().alias("row"))
     sample = write_once(texts.where(F.pmod("row", F.lit(SAMPLE)) == 0).select("lang", "text"), "phrase-sample")
-    proposed = CodeTable().joined_with(_frequent(sample, max(2, min_count // (2 * SAMPLE)), CodeTable()).where("size > 0"))
+    nothing = docs.sparkSession.createDataFrame([], "code long")
+    proposed = _frequent(sample, max(2, min_count // (2 * SAMPLE)), nothing).select("code")
     return _frequent(texts.select("lang", "text"), min_count, proposed).select("lang", "size", "phrase", "n")
 
 
