@@ -128,6 +128,15 @@ def find_words(texts: TextSlice, is_word: np.ndarray, prefix_bytes: int = 0) ->
     return Words(text, start, end, mix(np.add.reduceat(codes, first)), prefix)
 
 
+def run_codes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to the next one."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    length = np.diff(np.append(starts, len(data)))
+    place = np.arange(len(data)) - np.repeat(starts, length)
+    return mix(np.add.reduceat(_BYTE_CODES[data] * _powers(int(length.max()))[place], starts))
+
+
 def word_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words inside one text, with the index of each first word."""
     n = len(words.code) - size + 1

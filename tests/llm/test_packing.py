@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -68,5 +69,5 @@ def test_word_by_word_encoding_equals_whole_texts(name):
               " ", "　", " ", "\x1c", "\x85", "\0", "İstanbul", "é", "ﬁ", "'s", "_", "#!", "😀", "<b>", "a.b", "I", "​", "ǅ", "Σ"]
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(12))) for _ in range(20_000)]
     expected = tokenizer.encode_batch(texts, add_special_tokens=False)
-    for text, ids, whole in zip(texts, encoder.encode(texts), expected):
+    for text, ids, whole in zip(texts, (ids for _, ids in encoder.encode_column(pa.array(texts))), expected):
         assert ids.tolist() == whole.ids, repr(text)
