@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from linetally.llm.encoding import share_tokenizer, task_encoder, tokenizer_file
 from linetally.llm.tables import in_small_batches, read_corpus_table
 
-#: Windows that are packed together.
+#: Windows that are packed together, and documents if these are short.
 GROUP_WINDOWS = 256
+GROUP_DOCUMENTS = 100_000
+#: Short documents are packed together up to this part of a window.
+ITEM_PART = 64
 
 
 def difference(sizes: np.ndarray, windows: int) -> tuple[np.ndarray, int]:
@@ -71,6 +74,16 @@ def pack(sizes: np.ndarray, limit: int) -> np.ndarray:
         windows = max(windows + 1, int(total / max(limit - excess, limit / 2)))
 
 
+def joined_items(sizes: np.ndarray, limit: int) -> np.ndarray:
+    """The item of each document: neighbours share one as long as their sum stays within ``limit``."""
+    item, held, items = 0, 0, np.empty(len(sizes), np.int64)
+    for i, size in enumerate(sizes.tolist()):
+        if held and held + size > limit:
+            item, held = item + 1, 0
+        items[i], held = item, held + size
+    return items
+
+
 def _pack_group(documents: list[tuple[int, np.ndarray]], window: int, next_id: int) -> tuple[pa.RecordBatch, int]:
     """Cut documents longer than a window, pack the rest, and lay the pieces out."""
     pieces, rest = [], []
@@ -81,7 +94,9 @@ def _pack_group(documents: list[tuple[int, np.ndarray]], window: int, next_id: i
         if len(ids) > full:
             rest.append((row, full, len(ids) - full))
     if rest:
-        place = pack(np.array([size for _, _, size in rest]), window)
+        sizes = np.array([size for _, _, size in rest])
+        item = joined_items(sizes, window // ITEM_PART)
+        place = pack(np.bincount(item, weights=sizes).astype(np.int64), window)[item]
         filled = np.zeros(place.max() + 1, np.int64)
         used = np.unique(place)
         for (row, start, size), at in zip(rest, place):
@@ -116,7 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
             for row, ids in encoder.encode_column(batch["text"]):
                 group.append((doc_ids[row], np.append(ids, np.array(end_id, ids.dtype))))
                 tokens += len(ids) + 1
-                if tokens >= 2 * GROUP_WINDOWS * window:  # half stays, so the last group is never a small one
+                if tokens >= 2 * GROUP_WINDOWS * window or len(group) >= 2 * GROUP_DOCUMENTS:  # half stays, so the last group is never a small one
                     half = len(group) // 2 + 1
                     packed, next_id = _pack_group(group[:half], window, next_id)
                     yield packed

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 import made_up
 from linetally.llm.encoding import WordwiseEncoder, tokenizer_file
-from linetally.llm.packing import difference, pack, pack_documents
+from linetally.llm.packing import _pack_group, difference, pack, pack_documents
 
 
 def test_differencing_is_near_even():
@@ -55,6 +56,17 @@ def test_pieces_hold_all_ids(spark):
         assert [at for at, _ in places] == [0, *ends[:-1]] and ends[-1] <= window
 
 
+def test_very_many_short_documents_need_little_memory():
+    ids = np.zeros(1, np.uint16)
+    documents = [(i, ids) for i in range(200_000)]
+    tracemalloc.start()
+    packed, next_id = _pack_group(documents, 4096, 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250e6 and packed.num_rows == 200_000
+    assert next_id <= 1.03 * 200_000 / 4096
+
+
 def test_empty_table(spark):
     assert pack_documents(made_up.documents(spark, {}), tokenizer_file("word_bpe_49k.json"), end_id=2).count() == 0
 
