@@ -13,7 +13,9 @@ place in the file are derived on the scan.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,11 +39,22 @@ def as_path_list(paths: str | Iterable[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
 
 
+def distinct_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths as they are, or the files behind them if several paths lead to the same file."""
+    if len(paths) < 2:
+        return paths
+    files = [file for path in paths for file in spark.read.text(path).inputFiles()]
+    if len(set(files)) == len(files):
+        return paths
+    # A file's name may hold characters that stand for others in a path.
+    return [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(file)) for file in dict.fromkeys(files)]
+
+
 def read_lines(spark: SparkSession, paths: str | Iterable[str], repair_utf8: bool = True, exact_numbers: bool = True) -> DataFrame:
     """Read text files or folders as one bag of lines.
 
-    Several paths form one union; a path given twice is read once.  Blank
-    lines are kept.  With ``repair_utf8`` invalid bytes become U+FFFD.
+    Several paths form one union; a file that several of them lead to is read
+    once.  Blank lines are kept.  With ``repair_utf8`` invalid bytes become U+FFFD.
 
     With ``exact_numbers`` the text is scanned once into the shared checkpoint
     folder and numbered there: each scan split counts its lines, and a running
@@ -54,7 +67,7 @@ def read_lines(spark: SparkSession, paths: str | Iterable[str], repair_utf8: boo
     ``line_no`` is a struct (split's first byte, row) that orders the lines of
     a file but doesn't count them.
     """
-    raw = spark.read.text(as_path_list(paths)).select(
+    raw = spark.read.text(distinct_files(spark, as_path_list(paths))).select(
         (F.make_valid_utf8("value") if repair_utf8 else F.col("value")).alias("line"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),

@@ -281,3 +281,17 @@ def test_only_redelivered_files_are_shuffled_as_text(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 2
+
+
+def test_overlapping_paths_read_each_file_once(spark, scratch):
+    """A folder, a file in it and a pattern that matches both; the names are made up to need care."""
+    from linetally.sources.lines import read_lines
+
+    folder = f"{scratch}/in put"
+    os.makedirs(folder)
+    for name, text in {"a b%20{1}.txt": "one\ntwo\n", "plain[2].txt": "three\n", "Ünal?.txt": "four\n"}.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    for paths in ([folder, f"{folder}/plain*"], [f"{folder}/a b*", folder, f"{folder}/"], [folder]):
+        rows = read_lines(spark, paths).collect()
+        assert sorted((row.line_no, row.line) for row in rows) == [(1, "four"), (1, "one"), (1, "three"), (2, "two")], paths
