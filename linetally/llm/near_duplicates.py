@@ -2,30 +2,27 @@
 
 Every document gets a min-hash signature of its word shingles.  The signature,
 rotated to twelve starting points, gives twelve sorted orders.  In a sorted
-order the documents that share the longest prefix stand together, so
-candidates are a document's neighbours: all of them where few documents share
-the first values, the nearest and the most central one where thousands do.
-Candidates are confirmed on the full shingle sets of their texts, and linked
-documents form components.
-
-Documents in a crowded region that stay apart from their neighbours'
-component are compared with every other document of the region in a second
-scan, so a copy whose only partner is another copy is found as well.  Longer
-signatures, made for crowded documents only, tell near copies from documents
-that merely share a long passage, so few candidates need their texts compared.
-
-A task holds a region only in part if the region is very large or lies on the
-edge of the task's rows.  The documents of such regions are also joined on the
-rarest of their shingles, which finds every pair among them that overlaps enough.
+order the documents that share the longest prefix stand together.  How long a
+prefix must be shared depends on the region: two values where few documents
+share them, one more for as long as too many do.  Documents of the regions that
+result are all compared; in a larger region each document also meets its
+neighbours and the most central one.  Candidates are confirmed on the full
+shingle sets of their texts, and linked documents form components.
+
+Documents that share a long passage crowd together without being near copies,
+and a copy among them may meet its only partner in none of the orders.  So the
+documents of crowded regions, and of regions that no task held as a whole, are
+also joined on the rarest of their shingles, which finds every pair among them
+that overlaps enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,18 +34,18 @@ from linetally.llm.words import NOT_SPACE, find_words, mix, text_slices, word_wi
 ORDERS = 12
 VALUES = 96
 STEP = VALUES // ORDERS
-#: Documents are neighbours if they share this many leading values of an order.
-SHARED_VALUES = 3
-#: Regions up to this size are compared in full at once.
+#: Leading values of an order that documents share in a region where few do, in a crowded one, and at most.
+FEWEST_SHARED, CROWDED_SHARED, MOST_SHARED = 2, 3, 8
+#: Regions up to this size are compared in full; larger ones are crowded.
 SMALL_REGION = 24
 #: Most documents of a region that one task holds together.
 REGION_BLOCK = 4096
-#: Values of the longer signatures of crowded documents.
-LONG_VALUES = 512
 #: Shingles that more documents hold are common: two documents that share no others are near copies only if common ones fill them.
 COMMON = 64
+#: Counters that tell common shingles from rare ones, and the parts in which they are added up.
+COUNTERS, COUNTER_PARTS = 1 << 22, 64
 
-_FACTORS = np.random.default_rng(71).integers(1, 2**63, LONG_VALUES, dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(71).integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
 
 
 def _shingle_codes(texts, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +69,12 @@ def _shingle_codes(texts, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     return code[fresh], owner[fresh]
 
 
-def _signatures(shingle: int, values: int = VALUES):
+def _signatures(shingle: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
             size, high, low = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
-            signature = np.zeros((n, values), ">u2")
+            signature = np.zeros((n, VALUES), ">u2")
             for texts in text_slices(batch["text"]):
                 code, owner = _shingle_codes(texts, shingle)
                 if not len(code):
@@ -87,7 +84,7 @@ def _signatures(shingle: int, values: int = VALUES):
                 size[rows] = np.diff(np.append(first, len(code)))
                 high[rows] = np.add.reduceat(mix(code), first)
                 low[rows] = np.add.reduceat(mix(code ^ _FACTORS[0]), first)
-                for k in range(values):
+                for k in range(VALUES):
                     least = np.minimum.reduceat((code * _FACTORS[k]) >> np.uint64(16), first)
                     signature[rows, k] = (mix(least) & np.uint64(0xFFFF)).astype(">u2")
             yield pa.RecordBatch.from_arrays(
@@ -98,11 +95,11 @@ def _signatures(shingle: int, values: int = VALUES):
     return scan
 
 
-def shingle_signatures(docs: DataFrame, shingle: int, values: int = VALUES) -> DataFrame:
+def shingle_signatures(docs: DataFrame, shingle: int) -> DataFrame:
     """doc_id, number of distinct shingles, a 128-bit key of the set, and its min-hash signature."""
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = in_small_batches(rows).mapInArrow(
-        _signatures(shingle, values), "doc_id long, n_shingles long, set_high long, set_low long, signature binary")
+        _signatures(shingle), "doc_id long, n_shingles long, set_high long, set_low long, signature binary")
     return write_once(found, "signatures")
 
 
@@ -110,137 +107,144 @@ def _agreement(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (one == many).sum(-1)
 
 
-def _least(values: int, threshold: float, deviations: float) -> int:
-    """Values that agree at least if the sets overlap by ``threshold``, but for so many standard deviations."""
-    return int(values * threshold - deviations * (values * threshold * (1 - threshold)) ** 0.5)
+def _neighbours(threshold: float):
+    """Scan one sorted order after another and pair up the documents of each region.
+
+    Documents of crowded regions, and of regions that may go on in rows not held here, are paired with themselves.
+    """
+    # Values that agree if the sets overlap by ``threshold``, but for five standard deviations.
+    least = int(VALUES * threshold - 5 * (VALUES * threshold * (1 - threshold)) ** 0.5)
 
+    def edges(keys: np.ndarray, shared: int) -> np.ndarray:
+        """Where the documents that share the first values begin and end."""
+        head = keys[:, :1 + 2 * shared]
+        return np.concatenate(([0], np.flatnonzero((head[1:] != head[:-1]).any(1)) + 1, [len(keys)]))
 
-def _region_pairs(signature: np.ndarray, component: np.ndarray, longer: np.ndarray | None, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of one region that may overlap by ``threshold``; of all of its documents if ``longer`` signatures are given."""
-    least = _least(VALUES, threshold, 5)
-    n = len(signature)
-    if n <= SMALL_REGION:
-        a, b = np.triu_indices(n, 1)
-        good = (component[a] != component[b]) & (_agreement(signature[a], signature[b]) >= least)
-        return a[good], b[good]
-    if longer is None:
-        some = signature[:: max(1, n // 64)]
-        centre = int(np.argmax(sum(_agreement(x, signature) for x in some)))
-        a = np.concatenate((np.full(n, centre), np.arange(n - 1)))
-        b = np.concatenate((np.arange(n), np.arange(1, n)))
+    def compared(signature: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         good = (a != b) & (_agreement(signature[a], signature[b]) >= least)
         return a[good], b[good]
-    kinds, kind, count = np.unique(component, return_inverse=True, return_counts=True)
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for x in np.flatnonzero(kind != np.argmax(count)):
-        other = (component != component[x]) & (_agreement(signature[x], signature) >= least)
-        other = np.flatnonzero(other)
-        other = other[_agreement(longer[x], longer[other]) >= _least(LONG_VALUES, threshold, 4)]
-        left.append(np.full(len(other), x))
-        right.append(other)
-    return np.concatenate(left), np.concatenate(right)
-
-
-def _neighbours(threshold: float, complete: bool):
-    """Scan one sorted order after another and pair up the documents of each region.
 
-    Documents of regions that may go on in rows not held here are paired with themselves.
-    """
-    shared = 1 + 2 * SHARED_VALUES
-
-    def pairs(keys: np.ndarray, ids: np.ndarray, component: np.ndarray, longer: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        head = keys[:, :shared]
-        cuts = np.flatnonzero((head[1:] != head[:-1]).any(1)) + 1
-        edges = np.concatenate(([0], cuts, [len(keys)]))
-        for i in np.flatnonzero(np.diff(edges) > 1):
-            rows = slice(edges[i], edges[i + 1])
-            a, b = _region_pairs(keys[rows, 1:].copy().view(">u2"), component[rows], longer[rows] if complete else None, threshold)
-            yield ids[rows][a], ids[rows][b]
-
-    def cut_off(keys: np.ndarray, ids: np.ndarray, heads: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for head in heads:
-            part = ids[(keys[:, :shared] == head).all(1)]
-            if complete or len(part) <= SMALL_REGION:  # the complete scan sees to the larger ones
-                yield part, part
+    def region(keys: np.ndarray, signature: np.ndarray, start: int, shared: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        n = len(keys)
+        if n <= SMALL_REGION:
+            a, b = compared(signature, *np.triu_indices(n, 1))
+            yield start + a, start + b
+            return
+        if shared == CROWDED_SHARED:
+            some = signature[:: max(1, n // 64)]
+            centre = int(np.argmax(sum(_agreement(x, signature) for x in some)))
+            a, b = compared(signature, np.append(np.full(n, centre), np.arange(n - 1)), np.append(np.arange(n), np.arange(1, n)))
+            yield start + a, start + b
+            yield start + np.arange(n), start + np.arange(n)
+        if shared < MOST_SHARED:
+            yield from regions(keys, signature, start, shared + 1)
+
+    def regions(keys: np.ndarray, signature: np.ndarray, start: int, shared: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        cuts = edges(keys, shared)
+        for i in np.flatnonzero(np.diff(cuts) > 1):
+            rows = slice(cuts[i], cuts[i + 1])
+            yield from region(keys[rows], signature[rows], start + cuts[i], shared)
+
+    def pairs(keys: np.ndarray, ids: np.ndarray, begun: bool, goes_on: bool) -> pa.RecordBatch:
+        cuts = edges(keys, CROWDED_SHARED)
+        cut_off = [np.arange(cuts[1])] * begun + [np.arange(cuts[-2], len(keys))] * goes_on
+        found = [*regions(keys, keys[:, 1:].copy().view(">u2"), 0, FEWEST_SHARED), *((x, x) for x in cut_off)]
+        a, b = (ids[np.concatenate([np.zeros(0, np.int64), *x])] for x in (zip(*found) if found else ([], [])))
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        begun = None  # head of the region that may have begun in earlier rows
+        keys, ids, begun = np.zeros((0, 1 + 2 * VALUES), np.uint8), np.zeros(0, np.int64), True
         for batch in batches:
-            n = batch.num_rows
-            if not n:
-                continue
-            keys = np.frombuffer(b"".join(batch["key"].to_pylist()), np.uint8).reshape(n, -1)
-            longer = np.frombuffer(b"".join(batch["longer"].to_pylist()), ">u2").reshape(n, -1)
-            rows = (keys, batch["doc_id"].to_numpy(), batch["component"].to_numpy(), longer)
-            for start in range(0, n, REGION_BLOCK):
-                held.append(tuple(x[start:start + REGION_BLOCK] for x in rows))
-                table = [np.concatenate(x) for x in zip(*held)]
-                keys = table[0]
-                begun = keys[0, :shared] if begun is None else begun
-                same = (keys[:, :shared] == keys[-1, :shared]).all(1)
-                last = int(np.argmax(same))  # the last region may go on in the next rows
-                done = last if len(keys) - last <= REGION_BLOCK else len(keys)
+            for start in range(0, batch.num_rows, REGION_BLOCK):
+                part = batch.slice(start, REGION_BLOCK)
+                keys = np.concatenate((keys, np.frombuffer(b"".join(part["key"].to_pylist()), np.uint8).reshape(part.num_rows, -1)))
+                ids = np.append(ids, part["doc_id"].to_numpy())
+                # The last region may go on in the next rows; one that fills a block is not kept together.
+                done = int(edges(keys, FEWEST_SHARED)[-2])
+                if len(keys) - done > REGION_BLOCK:
+                    done = len(keys)
                 if done:
-                    heads = [begun] if done == last else [begun, keys[-1, :shared]]
-                    yield from emit(chain(pairs(*(x[:done] for x in table)), cut_off(keys[:done], table[1][:done], heads)))
-                    begun = heads[-1]
-                keep = last if done == last else len(keys) - SMALL_REGION
-                held = [tuple(x[keep:] for x in table)]
-        if held:
-            table = [np.concatenate(x) for x in zip(*held)]
-            yield from emit(chain(pairs(*table), cut_off(*table[:2], [begun, table[0][-1, :shared]])))
-
-    def emit(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        both = list(found)
-        if both:
-            a, b = (np.concatenate(x) for x in zip(*both))
-            a, b = np.minimum(a, b), np.maximum(a, b)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                    yield pairs(keys[:done], ids[:done], begun, done == len(keys))
+                    begun = done == len(keys)
+                    keys, ids = keys[done:], ids[done:]
+        if len(keys):
+            yield pairs(keys, ids, begun, True)
 
     return scan
 
 
-def _sorted_orders(signatures: DataFrame) -> DataFrame:
-    """One row per document and order: the order's number and the turned signature as ``key``, and all other columns."""
+def forest_candidates(signatures: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of neighbours in any of the sorted orders of (doc_id, signature).
+
+    A pair (a, a) says that a stands in a crowded region, or in one that a task held only in part.
+
+    The orders are range-partitioned on the whole signature and the id, so even
+    equal signatures spread over tasks.
+    """
     orders = signatures.withColumn("o", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))))
     turned = F.expr(f"concat(substring(hex(o), -1), substring(signature, o * {2 * STEP} + 1, {2 * VALUES}), substring(signature, 1, o * {2 * STEP}))")
-    return orders.withColumn("key", turned.cast("binary")).drop("o", "signature")
+    rows = orders.select(turned.cast("binary").alias("key"), "doc_id")
+    rows = rows.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    return rows.mapInArrow(_neighbours(threshold), "a long, b long").distinct()
 
 
-def crowded_documents(signatures: DataFrame) -> DataFrame:
-    """doc_id of the documents in regions too large to be compared in full at once."""
-    heads = _sorted_orders(signatures.select("doc_id", "signature")).select("doc_id", F.substring("key", 1, 1 + 2 * SHARED_VALUES).alias("head"))
-    crowded = materialize(heads.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SMALL_REGION).select("head"))
-    return materialize(heads.join(small_enough(crowded), "head", "left_semi").select("doc_id").distinct())
+def _counter(code: np.ndarray) -> np.ndarray:
+    return (code >> np.uint64(42)).astype(np.int64) % COUNTERS
 
 
-def forest_candidates(signatures: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of neighbours in any of the sorted orders.
+def _count_shingles(shingle: int):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(COUNTERS, np.uint8)
+        for batch in batches:
+            for texts in text_slices(batch["text"]):
+                at, n = np.unique(_counter(_shingle_codes(texts, shingle)[0]), return_counts=True)
+                table[at] = np.minimum(table[at] + n, 255)
+        used = [(i, part.tobytes()) for i, part in enumerate(table.reshape(COUNTER_PARTS, -1)) if part.any()]
+        yield _counter_rows(used)
 
-    A pair (a, a) says that a task held only a part of one of a's regions.
+    return scan
+
+
+def _add_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for i, counters in zip(batch["part"].to_pylist(), batch["counters"].to_pylist()):
+            sums[i] = np.minimum(sums.get(i, 0) + np.frombuffer(counters, np.uint8).astype(np.int16), 255)
+    yield _counter_rows([(i, part.astype(np.uint8).tobytes()) for i, part in sums.items()])
 
-    ``signatures`` has doc_id, signature and the component found so far; pairs
-    inside one component are left out.  With a column ``longer`` crowded
-    regions are compared in full.  The orders are range-partitioned on the
-    whole signature and the id, so even equal signatures spread over tasks.
-    """
-    complete = "longer" in signatures.columns
-    rows = signatures if complete else signatures.withColumn("longer", F.lit(b""))
-    rows = _sorted_orders(rows).select("key", "doc_id", "component", "longer")
-    rows = rows.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    return rows.mapInArrow(_neighbours(threshold, complete), "a long, b long").distinct()
 
+def _counter_rows(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows], pa.int32()), pa.array([part for _, part in rows], pa.binary())], ["part", "counters"])
 
-def _listed_shingles(shingle: int):
+
+def shingle_counters(docs: DataFrame, shingle: int) -> np.ndarray:
+    """In how many documents the shingles of each counter stand, up to 255: 4 MB, whatever the number of shingles."""
+    counters = "part int, counters binary"
+    parts = in_small_batches(docs.select("text")).mapInArrow(_count_shingles(shingle), counters)
+    table = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.uint8)
+    for row in parts.repartition("part").mapInArrow(_add_counters, counters).collect():
+        table[row["part"]] = np.frombuffer(row["counters"], np.uint8)
+    return table.ravel()
+
+
+def _leading_shingles(shingle: int, percent: int, counters: Broadcast):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for texts in text_slices(batch["text"]):
                 code, owner = _shingle_codes(texts, shingle)
-                ends = np.cumsum(np.bincount(owner, minlength=texts.n_texts))
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(code.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[texts.first_row:texts.first_row + texts.n_texts]), lists], ["doc_id", "shingles"])
+                holders = counters.value[_counter(code)].astype(np.int64)
+                order = np.lexsort((code, holders, owner))
+                code, owner, holders = code[order], owner[order], holders[order]
+                n = np.bincount(owner, minlength=texts.n_texts)
+                own = n - np.bincount(owner[holders > COMMON], minlength=texts.n_texts)
+                place = np.arange(len(code)) - np.repeat(np.cumsum(n) - n, n)
+                # Two sets that overlap enough share one of these; a shingle of one document pairs with nothing.
+                leads = (place <= n[owner] - (percent * n[owner] + 99) // 100) & (holders > 1)
+                owner = owner[leads]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[texts.first_row + owner]), pa.array(n[owner]), pa.array(own[owner]), pa.array(code[leads].view(np.int64)), pa.array(holders[leads])],
+                    ["doc_id", "n", "own", "code", "holders"])
 
     return scan
 
@@ -253,16 +257,9 @@ def rare_shingle_pairs(docs: DataFrame, components: DataFrame, shingle: int, per
     they share is common, the other shingles of both are few.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    listed = write_once(in_small_batches(rows).mapInArrow(_listed_shingles(shingle), "doc_id long, shingles array<long>"), "shingles")
-    single = listed.select("doc_id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("code"))
-    shared = materialize(single.groupBy("code").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"))
-    ranked = single.join(small_enough(shared), "code").groupBy("doc_id", "n").agg(
-        F.array_sort(F.collect_list(F.struct("holders", "code"))).alias("found"),
-        (F.col("n") - F.count_if(F.col("holders") > COMMON)).alias("own"))
-    # Shingles that no other document holds come first and pair with nothing.
-    first = F.expr(f"n - ({percent} * n + 99) div 100 + 1 - (n - size(found))").cast("int")
-    leading = ranked.where(first > 0).select("doc_id", "n", "own", F.explode(F.slice("found", F.lit(1), first)).alias("s"))
-    leading = materialize(leading.join(components, "doc_id").select("doc_id", "component", "n", "own", "s.code", "s.holders"))
+    counters = docs.sparkSession.sparkContext.broadcast(shingle_counters(rows, shingle))
+    leading = in_small_batches(rows).mapInArrow(_leading_shingles(shingle, percent, counters), "doc_id long, n long, own long, code long, holders long")
+    leading = materialize(leading.join(components, "doc_id").select("doc_id", "component", "n", "own", "code", "holders"))
 
     def joined(left: DataFrame, right: DataFrame, *more) -> DataFrame:
         x, y = left.alias("x"), right.alias("y")
@@ -278,7 +275,10 @@ def rare_shingle_pairs(docs: DataFrame, components: DataFrame, shingle: int, per
     # Without a rare shingle in both, all rare ones differ, and as many common ones as one document has more than the other.
     differ = "x.own + y.own + abs((x.n - x.own) - (y.n - y.own))"
     filled = f"({differ}) * {100 + percent} <= {100 - percent} * (x.n + y.n)"
-    return materialize(joined(rare, rare, "x.doc_id < y.doc_id").union(joined(apart, common, filled)).distinct())
+    # So one of the two has few rare ones, and documents with more need no comparison with each other.
+    few = F.expr(f"own * {100 + percent} <= {100 - percent} * n")
+    pairs = joined(rare, rare, "x.doc_id < y.doc_id").union(joined(apart.where(few), common, filled)).union(joined(apart.where(~few), common.where(few), filled))
+    return materialize(pairs.distinct())
 
 
 def shingle_set(text: str | None, shingle: int) -> set:
@@ -342,31 +342,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     classes = materialize(classes)
     heads = classes.select(F.col("representative").alias("doc_id"), "signature")
 
-    near = materialize(forest_candidates(heads.withColumn("component", F.col("doc_id")), percent / 100))
-    pairs, cut = near.where("a <> b"), near.where("a = b")
-    links = confirmed_links(docs, pairs, shingle, percent)
+    near = materialize(forest_candidates(heads, percent / 100))
+    links = confirmed_links(docs, near.where("a <> b"), shingle, percent)
     found = materialize(connected_components(links))
-
-    def labelled(some: DataFrame) -> DataFrame:
-        return some.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-
-    # Second scan: whatever still stands apart from its crowded region, against all of it.
-    crowded = crowded_documents(heads)
+    crowded = materialize(near.where("a = b").select(F.col("a").alias("doc_id")))
     if not crowded.isEmpty():
-        longer = shingle_signatures(docs.join(small_enough(crowded), "doc_id", "left_semi"), shingle, LONG_VALUES)
-        both = heads.join(longer.select("doc_id", F.col("signature").alias("longer")), "doc_id")
-        rest = materialize(forest_candidates(labelled(both), percent / 100).join(pairs, ["a", "b"], "left_anti"))
-        cut = cut.union(rest.where("a = b"))
-        more = confirmed_links(docs, rest.where("a <> b"), shingle, percent)
-        if not more.isEmpty():
-            links = links.union(more)
-            found = materialize(connected_components(links))
-
-    # Regions that no task held as a whole.
-    cut = materialize(cut.select(F.col("a").alias("doc_id")).distinct())
-    if not cut.isEmpty():
-        parted = docs.join(small_enough(cut), "doc_id", "left_semi")
-        more = confirmed_links(docs, rare_shingle_pairs(parted, labelled(cut), shingle, percent), shingle, percent)
+        labelled = crowded.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        pairs = rare_shingle_pairs(docs.join(small_enough(crowded), "doc_id", "left_semi"), labelled, shingle, percent)
+        more = confirmed_links(docs, pairs, shingle, percent)
         if not more.isEmpty():
             found = materialize(connected_components(links.union(more)))
 

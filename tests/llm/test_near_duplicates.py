@@ -66,6 +66,23 @@ def test_rare_shingles_meet_every_near_copy(spark):
     assert near and near <= {tuple(pair) for pair in pairs.collect()}
 
 
+def test_candidates_grow_with_the_documents_of_a_template(spark):
+    """Documents that share a template, a little less than near copies do: few pairs are worth a look, however many there are."""
+    rng = random.Random(6)
+    template, found = made_up.text(rng, 200), {}
+    for n in (200, 800):
+        texts = {i: template + " " + made_up.text(rng, 20) for i in range(n)}
+        docs = made_up.documents(spark, texts)
+        sets = [nd.shingle_set(text, 3) for text in texts.values()]
+        assert 0.80 < len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85
+        heads = nd.shingle_signatures(docs, 3).select("doc_id", "signature")
+        near = nd.forest_candidates(heads, 0.85)
+        crowded = near.where("a = b").selectExpr("a as doc_id", "a as component")
+        found[n] = near.count() + nd.rare_shingle_pairs(docs, crowded, 3, 85).count()
+        assert crowded.count() == n
+    assert found[800] < 6 * found[200]
+
+
 def test_only_the_smallest_of_a_class_is_kept(spark):
     rng = random.Random(1)
     original = made_up.text(rng, 80)
