@@ -8,12 +8,38 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linetally.llm.tables import materialize
+
+#: Bytes of stored files that one task reads back.
+TASK_BYTES = 16 << 20
+
+
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme; one without is on the cluster's default file system, not on each machine's own disk."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
+def spread_ranges(ranges: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """File ranges (path, offset, size) dealt to as many tasks as their bytes need.
+
+    The rows themselves are tiny, so adaptive execution would leave them all in
+    one task if the number were not given.
+    """
+    ranges = materialize(ranges)
+    total = ranges.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    return ranges.repartition(1 + total // task_bytes, "path", "offset")
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI (local, HDFS, S3, GCS) and the path on it."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    if uri.startswith(("s3a:", "s3n:")):  # Hadoop's names of the same store
+        uri = "s3" + uri[3:]
     return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
 
 

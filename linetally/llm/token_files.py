@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from linetally.llm.encoding import share_tokenizer, task_encoder, tokenizer_file
 from linetally.llm.huffman import HuffmanCode, code_lengths
-from linetally.llm.storage import published, read_range
+from linetally.llm.storage import published, read_range, shared_uri, spread_ranges
 from linetally.llm.tables import in_small_batches, materialize, read_corpus_table
 from linetally.session import fresh_work_dir
 
@@ -89,6 +89,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     are left out; rows that share one follow each other.
     """
     spark = docs.sparkSession
+    folder = shared_uri(spark, folder)
     tokenizer = share_tokenizer(spark, tokenizer_path)
     ordered = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -177,7 +178,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     end id) and ids (little-endian unsigned 32-bit).
     """
     blocks = files.select("path").mapInArrow(_block_tables, "path string, offset long, size long")
-    return blocks.repartition("path", "offset").sortWithinPartitions("path", "offset").mapInArrow(
+    return spread_ranges(blocks).sortWithinPartitions("path", "offset").mapInArrow(
         _documents, "doc_id long, start long, n_tokens long, ids binary")
 
 

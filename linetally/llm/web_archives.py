@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.storage import FileRange, locate, published, read_range
+from linetally.llm.storage import FileRange, locate, published, read_range, shared_uri, spread_ranges
 from linetally.llm.tables import in_small_batches, materialize, read_corpus_table, small_enough
 from linetally.session import fresh_work_dir
 
@@ -100,6 +100,7 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE
 
     ``refers_to`` names the record that a revisit repeats and is null for a response.
     """
+    folder = shared_uri(records.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for part in range(0, batch.num_rows, 256) for row in batch.slice(part, 256).to_pylist())
@@ -196,7 +197,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     payload.  Ranges of records are spread over all tasks.
     """
     ranges = archives.select("path").mapInArrow(_ranges, "path string, member string, offset long, size long")
-    return ranges.repartition("path", "offset").mapInArrow(
+    return spread_ranges(ranges).mapInArrow(
         _records, "record_id string, record_type string, url string, refers_to string, digest string, http_length long, payload binary")
 
 
