@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.functions.text import path_segment
 from linetally.operators import aggregate as agg
 from linetally.operators import extract, rank, stats
 from linetally.sources.lines import INPUT_ORDER, read_named_table
@@ -85,3 +86,20 @@ def exact_payment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_payment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of single payments, rank error at most N/10000."""
     return stats.approx_quantiles(payments_of(_payments(spark, tables_dir)), "payment", QUANTILES)
+
+
+def retention_of(lines: DataFrame) -> DataFrame:
+    """(first_day, days_later, buyers): of the buyers who first ordered on a day, those who order so many days later.
+
+    The day is the one in the file name.  A buyer comes down to one row per day before any buyer is looked at as a whole.
+    """
+    day = F.try_to_date(path_segment("file_name", 1), "yyyy-MM-dd")
+    days = payments_of(lines).select("user_id", day.alias("day")).where("user_id <> '' and day is not null")
+    buyers = days.groupBy("user_id").agg(F.collect_set("day").alias("days"))
+    seen = buyers.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    return seen.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("buyers"))
+
+
+def buyer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many buyers of each first order day order again on later days."""
+    return retention_of(_payments(spark, tables_dir))
