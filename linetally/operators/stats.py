@@ -73,18 +73,6 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005, alias: str = "n
     return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(alias))
 
 
-def heavy_hitters(counts: DataFrame, key: str, phi: float, cnt: str = "cnt", alias: str = "cnt_est") -> DataFrame:
-    """Keys whose count is at least ``phi`` of the total, from a per-key count table.
-
-    The counts come from a partially aggregated group-by, so they are exact:
-    the estimate error is zero, which is within any stated bound.
-    """
-    frac = Fraction(str(phi))
-    total = counts.select(F.sum(cnt)).scalar()
-    kept = counts.where(F.col(cnt) * F.lit(frac.denominator) >= total * F.lit(frac.numerator))
-    return kept.select(key, F.col(cnt).alias(alias))
-
-
 def power_law_fit(counts: DataFrame, key: str = "word", cnt: str = "cnt") -> DataFrame:
     """Least-squares fit of ln(cnt) = a - s*ln(rank) over a per-key count table.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators import aggregate as agg
-from linetally.operators import extract
+from linetally.operators import extract, rank
 from linetally.sources.lines import read_named_table
 
 TABLE = "pair_lines"
@@ -20,7 +20,7 @@ def pairs_of(lines: DataFrame, on_error: str = "drop") -> DataFrame:
 
 
 def sorted_distinct_pairs_of(lines: DataFrame, on_error: str = "drop") -> DataFrame:
-    return agg.distinct_rows(pairs_of(lines, on_error), ["k1", "k2"]).orderBy("k1", "k2")
+    return rank.secondary_sort(agg.distinct_rows(pairs_of(lines, on_error), ["k1", "k2"]), "k1", "k2")
 
 
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def sorted_distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sorted_pairs_with_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every well-formed pair, duplicates kept, by first then second number."""
-    return pairs_of(_pairs(spark, tables_dir)).select("k1", "k2").orderBy("k1", "k2")
+    return rank.secondary_sort(pairs_of(_pairs(spark, tables_dir)).select("k1", "k2"), "k1", "k2")
 
 
 def extract_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

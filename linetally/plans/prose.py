@@ -67,7 +67,7 @@ def legacy_combiner_frequency_of(lines: DataFrame, split_key: str = "file_name")
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case-insensitive word counts, in word byte order."""
-    return word_counts_of(_prose(spark, tables_dir)).orderBy("word")
+    return rank.sort_by_key(word_counts_of(_prose(spark, tables_dir)), "word")
 
 
 def words_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

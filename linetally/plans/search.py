@@ -36,7 +36,7 @@ def _search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def query_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count of each whole query, in query byte order."""
-    return query_counts_of(_search(spark, tables_dir)).orderBy("query")
+    return rank.sort_by_key(query_counts_of(_search(spark, tables_dir)), "query")
 
 
 def extract_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
