@@ -24,8 +24,7 @@ def clf_event_time(col: str | Column) -> Column:
     (31/Nov, hour 24 and the like).  The +0000 offset is parsed with the time,
     so the instant does not depend on the session time zone.
     """
-    text = F.regexp_extract(as_column(col), CLF_TIME, 1)
-    return F.when(text != "", F.try_to_timestamp(text, F.lit(CLF_FORMAT)))
+    return F.try_to_timestamp(F.regexp_extract(as_column(col), CLF_TIME, 1), F.lit(CLF_FORMAT))
 
 
 def hour_start(ts: str | Column) -> Column:

@@ -223,8 +223,8 @@ def upper_words(df: DataFrame, col: str = "line", keep: tuple[str, ...] = ()) ->
     expressions, all inside whole-stage code generation.
     """
     pieces = df.select(*keep, F.explode(F.split(F.col(col), " ")).alias("_piece"))
-    words = pieces.select(*keep, F.upper(trim_control("_piece")).alias("word"))
-    return words.filter(F.length("word") > 0)
+    trimmed = pieces.select(*keep, trim_control("_piece").alias("_trimmed")).filter(F.length("_trimmed") > 0)
+    return trimmed.select(*keep, F.upper("_trimmed").alias("word"))
 
 
 def whitespace_words(df: DataFrame, col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
