@@ -82,7 +82,13 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
 
 def keep_own_lines(docs: DataFrame) -> DataFrame:
     """The documents without boilerplate; one that consisted of nothing else goes, and ``n_chars`` follows the text."""
-    cleaned = remove_boilerplate(docs).where("n_removed = 0 or text rlike '[^\\\\s]'")
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text"))
+    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", others.alias("others"))).where("n_removed = 0 or text rlike '[^\\\\s]'")
+
+    def value(name: str) -> Column:
+        if name == "text":
+            return F.col("text")
+        kept = F.col(f"others.`{name}`")
+        return F.when(F.col("n_removed") > 0, F.length("text")).otherwise(kept).cast(docs.schema[name].dataType) if name == "n_chars" else kept
+
+    return cleaned.select(*(value(name).alias(name) for name in docs.columns))

@@ -16,10 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.shingles import once, run_hashes, run_places, words_of
-from linetally.llm.tables import drop_rows, keyed_by_row, materialize, read_corpus_table, small_enough
-
-#: Most documents whose candidate places are sent to every task.
-BROADCAST_DOCUMENTS = 200_000
+from linetally.llm.tables import drop_rows, keyed_by_row, materialize, read_corpus_table, short_enough, small_enough
 
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:
@@ -35,7 +32,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, shingle:
     ``n_hit`` counts the words inside any occurrence of a window of an item.
     Null and empty texts have no words; items without words have no windows.
     An item without an id marks words, but isn't listed.  Rows that share a
-    doc_id share the list of items.
+    doc_id share the list of items; in rows without one nothing is found, so
+    give them keys first (as :func:`drop_contaminated` does).
     """
     windows = materialize(item_windows(items, window))
     distinct = materialize(windows.select("window").distinct().withColumn("size", F.least(F.size("window"), F.lit(shingle))))
@@ -58,14 +56,14 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, shingle:
         F.min_by(F.struct("size", "run", "offset"), F.struct(F.coalesce("n", F.lit(0)), "offset")).alias("key"),
         F.min(F.coalesce("n", F.lit(0))).alias("n"))
     rarest = materialize(rarest.where("n > 0").select("window", "key.*"))
-    candidates = places.join(small_enough(rarest), ["size", "run"]).select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "window")
+    candidates = places.join(short_enough(rarest, "window"), ["size", "run"]).select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "window")
     by_document = materialize(candidates.where("start >= 0").groupBy("doc_id").agg(F.collect_set(F.struct("start", "window")).alias("places")))
 
     def compare(words):
         fits = lambda p: (p["start"] + F.size(p["window"]) <= F.size(words)) & (F.slice(words, p["start"] + 1, F.size(p["window"])) == p["window"])
         return F.struct(F.size(words).cast("long").alias("n_words"), F.array_sort(F.filter("places", fits)).alias("found"))
 
-    checked = docs.select("doc_id", "text").join(small_enough(by_document, BROADCAST_DOCUMENTS), "doc_id", "left")
+    checked = docs.select("doc_id", "text").join(short_enough(by_document, "places"), "doc_id", "left")
     checked = checked.select("doc_id", once(words_of(F.col("text")), compare).alias("r")).select("doc_id", "r.*")
     end = lambda p: p["start"] + F.size(p["window"])
     covered = F.aggregate(
@@ -75,7 +73,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, shingle:
     checked = materialize(checked.select(
         "doc_id", "n_words", F.coalesce(covered, F.lit(0)).cast("long").alias("n_hit"),
         F.array_distinct(F.transform("found", lambda p: p["window"])).alias("windows")))
-    named = checked.where("n_hit > 0").select("doc_id", F.explode("windows").alias("window")).join(small_enough(windows), "window")
+    named = checked.where("n_hit > 0").select("doc_id", F.explode("windows").alias("window")).join(short_enough(windows, "window"), "window")
     named = named.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     return checked.drop("windows").join(named, "doc_id", "left").withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
 

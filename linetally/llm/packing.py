@@ -117,7 +117,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
     One row per piece: doc_id, start (the document's ids before it), length,
     doc_tokens, sequence_id, offset in that window, and ids (little-endian
     unsigned 32-bit).  Only documents longer than a window are cut.  A null or
-    empty text is one end id.  Every task packs what it reads, in groups of
+    empty text is one end id; rows with a missing or repeated doc_id are packed
+    as documents of their own.  Every task packs what it reads, in groups of
     about 256 windows, so no row moves between tasks.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)

@@ -55,6 +55,16 @@ def small_enough(stored: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= limit else stored
 
 
+#: Most list elements, of a few hundred bytes at most each, that are sent to every task.
+BROADCAST_ELEMENTS = 200_000
+
+
+def short_enough(stored: DataFrame, column: str, limit: int = BROADCAST_ELEMENTS) -> DataFrame:
+    """Like :func:`small_enough`, for rows with a list in ``column``: its elements are counted, not the rows."""
+    elements = stored.agg(F.coalesce(F.sum(F.size(column) + 1), F.lit(0))).first()[0]
+    return F.broadcast(stored) if elements <= limit else stored
+
+
 def row_key() -> Column:
     """64 bits that name a row by its id and text, for tables where ids are missing or repeated."""
     return F.xxhash64(F.col("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")))

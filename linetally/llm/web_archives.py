@@ -210,7 +210,8 @@ def base32_sha1(data: Column) -> Column:
 def page_records(pages: DataFrame) -> DataFrame:
     """One record per page; of equal payloads only that of the largest page_id is stored.
 
-    A null html is an empty payload.  Rows without a page_id are left out.
+    A null html is an empty payload.  Rows without a page_id are left out; rows
+    that repeat one have a record each.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.where("page_id is not null").select(F.col("page_id").alias("record_id"), F.col("url").cast("string").alias("url"),
