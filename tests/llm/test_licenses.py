@@ -6,7 +6,7 @@ import random
 
 import brute_force
 import made_up
-from linetally.llm.licenses import BASE_PHRASES, NOTICES, find_licenses
+from linetally.llm.licenses import BASE_PHRASES, LICENSE_TEXTS, NOTICES, find_licenses
 
 MIT = next(words for words, label in NOTICES.items() if label == "mit" and len(words.split()) > 30)
 
@@ -41,6 +41,22 @@ def test_changed_copies_of_a_long_notice(spark):
     assert [span.start for span in found[5][2]] == [start, start + len(words) + 50]
 
 
+def test_whole_license_texts(spark):
+    """Each text in its usual layout: numbered conditions, a named holder, comment signs."""
+    rng = random.Random(9)
+    before, texts, labels = made_up.text(rng, 30), {}, []
+    for text, label in LICENSE_TEXTS.items():
+        laid_out = text.replace(" are met ", " are met:\n 1. ").replace("disclaimer redistributions", "disclaimer.\n 2. Redistributions")
+        laid_out = laid_out.replace("the copyright holder nor", "Some Holder Inc nor").replace(" as is ", ' "AS IS" ').replace(" software ", " Software\n * ")
+        texts[len(texts)] = f"{before} {laid_out} {before}"
+        labels.append(label)
+    found = find_licenses(made_up.documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.labels for row in found] == labels
+    whole = [max(row.spans, key=lambda span: span.length) for row in found]
+    assert [span.start for span in whole] == [30] * len(texts)
+    assert all(span.length >= 0.95 * len(text.split()) for span, text in zip(whole, LICENSE_TEXTS))
+
+
 def test_headers_of_source_files(spark):
     gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
            "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n")
