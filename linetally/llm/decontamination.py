@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.shingles import once, run_hashes, run_places, words_of
@@ -26,6 +26,11 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
     return items.select(F.col("item_id").cast("string").alias("item_id"), F.explode(cut).alias("window")).distinct()
 
 
+def _digest(words: Column) -> Column:
+    """The number of words in a window and 128 bits that stand for them, a tenth of the words' own size."""
+    return F.struct(F.size(words).alias("n"), F.xxhash64(words).alias("x"), F.xxhash64(F.lit(1), words).alias("y"))
+
+
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, shingle: int = 3) -> DataFrame:
     """One row per document: doc_id, n_words, n_hit, item_ids (as strings, sorted).
 
@@ -43,7 +48,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, shingle:
                            F.array().cast("array<string>").alias("item_ids"))
 
     def runs(size: int) -> DataFrame:
-        placed = distinct.where(F.col("size") == size).select("size", "window", F.posexplode(run_hashes(F.col("window"), size)))
+        placed = distinct.where(F.col("size") == size).select("size", _digest(F.col("window")).alias("window"), F.posexplode(run_hashes(F.col("window"), size)))
         return placed.withColumnsRenamed({"pos": "offset", "col": "run"})
 
     wanted = materialize(reduce(DataFrame.union, map(runs, sizes)))
@@ -56,16 +61,17 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, shingle:
         F.min_by(F.struct("size", "run", "offset"), F.struct(F.coalesce("n", F.lit(0)), "offset")).alias("key"),
         F.min(F.coalesce("n", F.lit(0))).alias("n"))
     rarest = materialize(rarest.where("n > 0").select("window", "key.*"))
-    candidates = places.join(short_enough(rarest, "window"), ["size", "run"]).select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "window")
+    candidates = places.join(small_enough(rarest), ["size", "run"]).select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "window")
     by_document = materialize(candidates.where("start >= 0").groupBy("doc_id").agg(F.collect_set(F.struct("start", "window")).alias("places")))
 
+    end = lambda p: p["start"] + p["window"]["n"]
+
     def compare(words):
-        fits = lambda p: (p["start"] + F.size(p["window"]) <= F.size(words)) & (F.slice(words, p["start"] + 1, F.size(p["window"])) == p["window"])
+        fits = lambda p: (end(p) <= F.size(words)) & (_digest(F.slice(words, p["start"] + 1, p["window"]["n"])) == p["window"])
         return F.struct(F.size(words).cast("long").alias("n_words"), F.array_sort(F.filter("places", fits)).alias("found"))
 
     checked = docs.select("doc_id", "text").join(short_enough(by_document, "places"), "doc_id", "left")
     checked = checked.select("doc_id", once(words_of(F.col("text")), compare).alias("r")).select("doc_id", "r.*")
-    end = lambda p: p["start"] + F.size(p["window"])
     covered = F.aggregate(
         "found", F.struct(F.lit(0).alias("hit"), F.lit(0).alias("until")),
         lambda seen, p: F.struct((seen["hit"] + F.greatest(end(p) - F.greatest(p["start"], seen["until"]), F.lit(0))).alias("hit"),
@@ -73,7 +79,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, shingle:
     checked = materialize(checked.select(
         "doc_id", "n_words", F.coalesce(covered, F.lit(0)).cast("long").alias("n_hit"),
         F.array_distinct(F.transform("found", lambda p: p["window"])).alias("windows")))
-    named = checked.where("n_hit > 0").select("doc_id", F.explode("windows").alias("window")).join(short_enough(windows, "window"), "window")
+    named = checked.where("n_hit > 0").select("doc_id", F.explode("windows").alias("window")).join(small_enough(windows.select("item_id", _digest(F.col("window")).alias("window"))), "window")
     named = named.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     return checked.drop("windows").join(named, "doc_id", "left").withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
 

@@ -55,8 +55,8 @@ def small_enough(stored: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= limit else stored
 
 
-#: Most list elements, of a few hundred bytes at most each, that are sent to every task.
-BROADCAST_ELEMENTS = 200_000
+#: Most list elements that are sent to every task; about 50 bytes each there.
+BROADCAST_ELEMENTS = 2_000_000
 
 
 def short_enough(stored: DataFrame, column: str, limit: int = BROADCAST_ELEMENTS) -> DataFrame:
