@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 from linetally.functions.text import path_segment
 from linetally.operators import aggregate as agg
 from linetally.plans.access import TABLE, dedupe_lines_of, event_hours_of, ip_counts_of, ips_of
+from linetally.session import checkpoint_root
 from linetally.sources.lines import read_named_table
 
 # Hexadecimal digits of the block sizes, from single addresses upwards.
@@ -53,7 +54,9 @@ def busy_blocks_of(counts: DataFrame, lines_per_block: int = LINES_PER_BLOCK) ->
     """
     blocks = counts.select(address_digits("ip").alias("digits"), "cnt").where("digits is not null")
     blocks = blocks.groupBy("digits").agg(F.sum("cnt").alias("hits")).withColumn("own_hits", F.col("hits"))
-    blocks = blocks.withColumn("ipv4", F.length("digits") == IPV4_DIGITS[0])
+    # Every size is reported from these rows, so the lines are read and the addresses parsed once.
+    checkpoint_root(counts.sparkSession)
+    blocks = blocks.withColumn("ipv4", F.length("digits") == IPV4_DIGITS[0]).checkpoint(eager=True)
     total = blocks.agg(F.sum("hits").alias("total"))  # one row
     reported = []
     for four, six in zip(IPV4_DIGITS, IPV6_DIGITS):
