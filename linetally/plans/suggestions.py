@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from linetally.functions.text import upper_tokens
 from linetally.operators import extract
+from linetally.operators.overlap import groups_with_all
 from linetally.plans.access import dedupe_lines_of
 from linetally.plans.search import TABLE, query_counts_of
+from linetally.session import checkpoint_root
 from linetally.sources.lines import read_named_table
 
 COMPLETIONS_K = 10
@@ -40,24 +42,15 @@ def query_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def matching_files_of(counts: DataFrame, prose: DataFrame) -> DataFrame:
     """(query, cnt, files): how many prose files hold all words of each query.
 
-    Queries of the same words are looked up together.  Only the files of a
-    query's rarest word are checked for its other words, so frequent words cost
-    nothing unless a query has no others.
+    Queries of the same words are looked up together.
     """
-    words = F.array_sort(F.array_distinct(upper_tokens("query")))
-    queries = counts.select("query", "cnt", words.alias("words")).where(F.size("words") > 0)
-    wanted = queries.select("words").distinct()
-    needed = wanted.select("words", F.explode("words").alias("word"))
-    places = extract.upper_words(prose, keep=("file_name",)).join(needed.select("word").distinct(), "word", "left_semi").distinct()
-    spread = places.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    found = needed.join(spread, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    rarest = found.groupBy("words").agg(F.min(F.struct("n", "word")).alias("rarest")).select("words", "rarest.*")
-
-    direct = (F.size("words") == 1) | (F.col("n") == 0)
-    checked = rarest.where(~direct).join(places, "word").select("words", "file_name", F.explode("words").alias("word"))
-    whole = checked.join(places, ["word", "file_name"]).groupBy("words", "file_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == F.size("words"))
-    files = rarest.where(direct).select("words", F.col("n").alias("files")).union(whole.groupBy("words").agg(F.count(F.lit(1)).alias("files")))
-    return queries.join(files, "words", "left").select("query", "cnt", F.coalesce("files", F.lit(0)).alias("files"))
+    checkpoint_root(counts.sparkSession)
+    queries = counts.select("query", "cnt", F.array_sort(F.array_distinct(upper_tokens("query"))).alias("items")).where(F.size("items") > 0)
+    queries = queries.checkpoint(eager=True)
+    wanted = queries.select("items").distinct().select("items", F.monotonically_increasing_id().alias("set")).checkpoint(eager=True)
+    found = groups_with_all(extract.upper_words(prose, keep=("file_name",)), "file_name", "word", wanted)
+    files = wanted.join(found, "set").select("items", F.col("groups").alias("files"))
+    return queries.join(files, "items", "left").select("query", "cnt", F.coalesce("files", F.lit(0)).alias("files"))
 
 
 def matching_files_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
 from linetally.operators import overlap
-from linetally.operators.overlap import shared_groups
+from linetally.operators.overlap import groups_with_all, shared_groups
 from linetally.plans.affinity import also_bought_of, related_queries_of
 from linetally.plans.spelling import corrections_of
+from linetally.plans.suggestions import matching_files_of
 from linetally.sources.lines import LINE_SCHEMA
 
 ARRIVED = dt.datetime(2026, 11, 2)
@@ -83,3 +85,29 @@ def test_corrections(spark):
     found = corrections_of(spark.createDataFrame(list(counts.items()), "query string, cnt long")).collect()
     assert {row.query: tuple(row)[1:] for row in found} == expected
     assert len(found) == len(expected) > 50
+
+
+@pytest.mark.parametrize("compared_items, limit", [(2_000_000, 1_000_000), (9, 0)])
+def test_groups_that_hold_whole_sets(spark, monkeypatch, compared_items, limit):
+    monkeypatch.setattr(overlap, "BROADCAST_ITEMS_LIMIT", limit)
+    monkeypatch.setattr(overlap, "COMPARED_ITEMS", compared_items)
+    rng = random.Random(5)
+    members = [(f"g{rng.randrange(25)}", f"p{min(rng.randrange(12), rng.randrange(12))}") for _ in range(160)]
+    sets = [(i, [f"p{j}" for j in rng.sample(range(14), rng.randrange(1, 5))]) for i in range(40)]
+    groups = defaultdict(set)
+    for group, item in members:
+        groups[group].add(item)
+    expected = {i: n for i, items in sets if (n := sum(held >= set(items) for held in groups.values()))}
+    rows = groups_with_all(spark.createDataFrame(members, "g string, p string"), "g", "p", spark.createDataFrame(sets, "set long, items array<string>"), compared_items)
+    assert expected and {row["set"]: row["groups"] for row in rows.collect()} == expected
+
+
+def test_files_that_answer_a_query_are_counted_where_they_lie(spark):
+    prose = spark.createDataFrame([("a", 1, ARRIVED, "red shoe"), ("a", 2, ARRIVED, "Blue"), ("b", 1, ARRIVED, "red red hat"), ("c", 1, ARRIVED, None)], LINE_SCHEMA)
+    counts = spark.createDataFrame([("red", 3), ("Shoe red", 1), ("red SHOE red", 2), ("blue hat", 1), ("green", 1), (" ", 9)], "query string, cnt long")
+    found = matching_files_of(counts, prose)
+    assert {tuple(row) for row in found.collect()} == {("red", 3, 2), ("Shoe red", 1, 1), ("red SHOE red", 2, 1), ("blue hat", 1, 0), ("green", 1, 0)}
+    # No row for each query and file is moved to be joined.
+    assert not re.search(r"Join \[[^\]]*file_name", found._jdf.queryExecution().executedPlan().toString())
+    assert matching_files_of(counts, prose.limit(0)).where("files = 0").count() == 5
+    assert matching_files_of(counts.limit(0), prose).count() == 0
