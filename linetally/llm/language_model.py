@@ -252,12 +252,13 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     base_score, the same under single-word counts with one added to each.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    batches = write_once(in_small_batches(texts).mapInArrow(_token_batches, _BATCHES), "token-batches")
+    batches = write_once(in_small_batches(texts).mapInArrow(_token_batches, _BATCHES), "token-batches", rows_together=1)
     n_tokens = batches.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()[0]
     buckets = 1 + n_tokens // BUCKET_TOKENS
 
     asked = batches.mapInArrow(_requests(buckets), _REQUESTS)
-    counts = write_once(asked.groupBy("grams", "bucket").applyInArrow(_count_bucket, _COUNTS), "gram-counts")
+    # A batch's keys are spread over all buckets, so this many rows hold about as many counts as a batch has keys.
+    counts = write_once(asked.groupBy("grams", "bucket").applyInArrow(_count_bucket, _COUNTS), "gram-counts", rows_together=buckets)
     sums = [F.coalesce(F.sum(F.get("histogram", F.lit(i))), F.lit(0)).alias(str(i)) for i in range(RELIABLE + 3)]
     histograms = {row["grams"]: list(row)[1:] for row in counts.groupBy("grams").agg(*sums).collect()}  # two rows
     nothing = [0] * (RELIABLE + 3)

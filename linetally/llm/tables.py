@@ -22,10 +22,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_once(df: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`materialize`, but as compressed Parquet: for wide rows."""
+def write_once(df: DataFrame, purpose: str, rows_together: int | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as compressed Parquet: for wide rows.
+
+    Parquet holds a row group in memory to write it, and Spark decodes up to
+    4,096 rows of one at once.  Rows of megabytes need a limit, ``rows_together``.
+    """
     folder = fresh_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(folder)
+    writer = df.write.option("compression", "zstd")
+    if rows_together:
+        writer = writer.option("parquet.block.row.count.limit", rows_together)
+    writer.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

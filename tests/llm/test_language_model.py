@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ import brute_force
 import made_up
 from linetally.llm import language_model
 from linetally.llm.language_model import RELIABLE, discounts, score_texts
+from linetally.llm.tables import write_once
 
 
 class PlainModel:
@@ -104,3 +107,19 @@ def test_nothing_to_learn_and_missing_or_repeated_ids(spark):
     rows = score_texts(docs, F.col("doc_id") > 1).collect()
     assert sorted((row.n_tokens, row.train_tokens, row.base_score, row.score) for row in rows) == [(1, 0, 0, 0), (3, 0, 0, 0), (3, 0, 0, 0)]
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_rows_of_megabytes_are_stored_apart(spark, monkeypatch):
+    """Readers decode the rows of one Parquet row group together."""
+    stored = {}
+
+    def keep(df, purpose, **limits):
+        stored[purpose] = write_once(df, purpose, **limits)
+        return stored[purpose]
+
+    monkeypatch.setattr(language_model, "write_once", keep)
+    scored(spark, ["a b c", "b c", "c a", "a", "b", "c"], 6)
+    for purpose in ("token-batches", "gram-counts"):
+        files = [pq.ParquetFile(urlparse(file).path).metadata for file in stored[purpose].inputFiles()]
+        assert sum(file.num_rows for file in files) > 1
+        assert all(file.row_group(i).num_rows == 1 for file in files for i in range(file.num_row_groups))
