@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.session import fresh_work_dir
+
 
 def number_by_session(rows: DataFrame, key: str, time: str, tiebreak: Sequence[str], pause_minutes: int) -> DataFrame:
     """Add ``n``, a row's place among those of its key by time, and ``session``, the place of its session's first row.
@@ -14,9 +16,13 @@ def number_by_session(rows: DataFrame, key: str, time: str, tiebreak: Sequence[s
     A session goes on while each row comes at most ``pause_minutes`` after the
     one before.  A key may hold a large share of all rows in one endless
     session, so each hour is numbered on its own; what earlier hours hold comes
-    from one row per key and hour.
+    from one row per key and hour.  The rows are read three times and therefore
+    stored first, so that whatever made them, such as parsing, is done once.
     """
     rows = rows.withColumn("_hour", F.floor(F.unix_seconds(time) / 3600))
+    folder = fresh_work_dir(rows.sparkSession, "session-rows")
+    rows.write.option("compression", "zstd").parquet(folder)
+    rows = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = rows.groupBy(key, "_hour").agg(F.count(F.lit(1)).alias("_size"), F.max(time).alias("_last"))
     hours = hours.select(key, "_hour", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"), F.max("_last").over(earlier).alias("_last_before"))

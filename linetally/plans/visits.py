@@ -58,39 +58,46 @@ def concurrent_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_sequences_of(lines: DataFrame, longest: int = LONGEST_PATH, pause_minutes: int = VISIT_PAUSE_MINUTES) -> DataFrame:
-    """(ip, visit, pages): for each request its page and the next ones of the visit, ``longest`` in all at most."""
+    """(ip, visit, opens, whole, starts, pages): the pages of each visit in order, cut into stretches where it is very long.
+
+    ``opens`` marks the first stretch of a visit and ``whole`` one that is all
+    of it.  Paths start at the first ``starts`` pages; those after them belong
+    to the next stretch and are there so that no path is cut.
+    """
     requests = extract.well_formed(extract.parse_requests(lines)).select("ip", "event_time", *INPUT_ORDER, F.substring_index("target", "?", 1).alias("page"))
     numbered = number_by_session(requests, "ip", "event_time", INPUT_ORDER, pause_minutes).select("ip", "n", "page", F.col("session").alias("visit"))
-    # The first requests of a stretch also end the one before, so that no sequence is cut.
     stretch = F.floor(F.col("n") / STRETCH)
     also_before = F.when(F.col("n") % STRETCH < longest - 1, F.array(stretch, stretch - 1)).otherwise(F.array(stretch))
     rows = numbered.select("*", F.explode(also_before).alias("stretch"))
-    onwards = Window.partitionBy("ip", "stretch").orderBy("n").rowsBetween(0, longest - 1)
-    rows = rows.withColumn("next", F.collect_list(F.struct("visit", "page")).over(onwards)).where(F.col("stretch") == stretch)
-    same = F.filter("next", lambda step: step["visit"] == F.col("visit"))
-    return rows.select("ip", "visit", F.transform(same, lambda step: step["page"]).alias("pages"))
+    stretches = rows.groupBy("ip", "visit", "stretch").agg(
+        F.count_if(F.col("stretch") == stretch).cast("int").alias("starts"), F.sort_array(F.collect_list(F.struct("n", "page"))).alias("steps")).where("starts > 0")
+    opens = F.floor(F.col("visit") / STRETCH) == F.col("stretch")
+    return stretches.select("ip", "visit", opens.alias("opens"), (opens & (F.col("starts") == F.size("steps"))).alias("whole"), "starts", F.col("steps.page").alias("pages"))
 
 
 def common_paths_of(lines: DataFrame, visits_per_path: int = VISITS_PER_PATH, longest: int = LONGEST_PATH) -> DataFrame:
     """(path, visits) of two to ``longest`` pages in a row that one visit in ``visits_per_path`` holds.
 
     Paths are counted by length.  A path can only be common if both paths
-    without its first and without its last page are, so each round keeps the
-    requests from which a longer path can start and drops the others.
+    without its first and without its last page are, so each round drops the
+    others before it counts.  A visit's paths are made distinct where it lies;
+    only those of visits in several stretches are compared between tasks.
     """
     checkpoint_root(lines.sparkSession)
     sequences = page_sequences_of(lines, longest).checkpoint(eager=True)
-    all_visits = sequences.select("ip", "visit").distinct().count()
+    all_visits = sequences.where("opens").count()
     found = []
     for length in range(2, longest + 1):
-        longer = sequences.where(F.size("pages") >= length)
+        starts = F.sequence(F.lit(1), F.least("starts", F.size("pages") - (length - 1)))
+        paths = F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("pages", start, length), " ")))
+        taken = sequences.where(F.size("pages") >= length).select("ip", "visit", "whole", F.explode(paths).alias("path"))
         if found:
-            common = F.broadcast(found[-1]) if found[-1].count() <= BROADCAST_PATHS_LIMIT else found[-1]
-            for start in (1, 2):
-                part = F.array_join(F.slice("pages", start, length - 1), " ")
-                longer = longer.withColumn("path", part).join(common, "path", "left_semi")
-        paths = longer.select("ip", "visit", F.array_join(F.slice("pages", 1, length), " ").alias("path")).distinct()
-        counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("visits"))
+            common = found[-1].select(F.col("path").alias("part"))
+            common = F.broadcast(common) if common.count() <= BROADCAST_PATHS_LIMIT else common
+            for pages in (length - 1, 1 - length):  # without the last page, without the first
+                taken = taken.withColumn("part", F.substring_index("path", " ", pages)).join(common, "part", "left_semi").drop("part")
+        once = taken.where("whole").select("path").union(taken.where("not whole").distinct().select("path"))
+        counts = once.groupBy("path").agg(F.count(F.lit(1)).alias("visits"))
         found.append(counts.where(F.col("visits") * visits_per_path >= all_visits).checkpoint(eager=True))
     return reduce(DataFrame.union, found)
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from linetally.operators.sessions import number_by_session
 from linetally.plans import visits
 from linetally.plans.traffic import busy_blocks_of, new_ips_of, unusual_hours_of
-from linetally.plans.visits import common_paths_of, open_visits_of
+from linetally.plans.visits import common_paths_of, open_visits_of, page_sequences_of
 from linetally.sources.lines import LINE_SCHEMA
 
 ARRIVED = dt.datetime(2026, 11, 2)
@@ -45,6 +47,14 @@ def test_paths_of_an_endless_visit(spark, monkeypatch, stretch):
     assert common_paths_of(table, visits_per_path=1).count() == 0
 
 
+def test_a_visit_is_one_row_unless_it_is_very_long(spark, monkeypatch):
+    monkeypatch.setattr(visits, "STRETCH", 6)
+    lines = [request("1.1.1.1", at(i), f"/{i}") for i in range(3)] + [request("1.1.1.1", at(60 + i), f"/{i}") for i in range(9)]
+    table = spark.createDataFrame([("f", i, ARRIVED, line) for i, line in enumerate(lines)], LINE_SCHEMA)
+    found = {(row.visit, row.opens, row.whole, row.starts, len(row.pages)) for row in page_sequences_of(table).collect()}
+    assert found == {(1, True, True, 3, 3), (4, True, False, 2, 6), (4, False, False, 6, 7), (4, False, False, 1, 1)}
+
+
 def test_address_blocks(spark):
     hits = {"10.0.0.1": 50, "10.0.0.2": 9, "10.0.0.3": 9, "10.0.7.1": 2, "10.9.0.1": 15, "2001:DB8::1": 6, "2001:0db8:0:0:0:0:0:1": 6, "2001:db8::0.0.0.2": 3,
             "10.0.0.01": 99, "::1%eth0": 99, "": 99, "-": 99, "1.2.3": 99}
@@ -65,3 +75,16 @@ def test_new_addresses_by_file_date(spark):
             ("access/2026-11-03/a", 1, ARRIVED, "a"), ("access/2026-13-01/a", 1, ARRIVED, "c"), ("access/2026-11-03/a", 2, ARRIVED, None)]
     found = {row.day.day: (row.ips, row.new_ips) for row in new_ips_of(spark.createDataFrame(rows, LINE_SCHEMA)).collect()}
     assert found == {1: (1, 1), 2: (2, 1), 3: (1, 0)}
+
+
+def test_session_rows_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def key(_):
+        made.add(1)
+        return "k"
+
+    rows = spark.range(4).select(key("id").alias("key"), F.timestamp_seconds("id").alias("time"), "id")
+    assert {(row.id, row.n, row.session) for row in number_by_session(rows, "key", "time", ["id"], 30).collect()} == {(i, i + 1, 1) for i in range(4)}
+    assert made.value == 4
