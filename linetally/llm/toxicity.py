@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,6 +117,11 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 ["doc_id", "toxic", "features", "first"])
 
 
+def _numbers(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """Views of the 32-bit numbers in each value of a binary column, not copies."""
+    return [np.frombuffer(value.as_buffer(), "<i4") for value in column]
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A quarter of the documents, fixed by their id, that no model is fitted on."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -132,10 +138,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINI
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long"), "toxic", "text")
     rows = in_small_batches(rows).mapInArrow(
-        _training_rows, "doc_id long, toxic int, features binary, first binary").toArrow().sort_by("doc_id")
-    documents = [(np.frombuffer(f, "<i4").reshape(-1, 2), np.frombuffer(s, "<i4"))
-                 for f, s in zip(rows["features"].to_pylist(), rows["first"].to_pylist())]
-    return fit_noisy_or(documents, rows["toxic"].to_numpy())
+        _training_rows, "doc_id long, toxic int, features binary, first binary").toArrow()
+    order = pc.sort_indices(rows["doc_id"]).to_numpy()
+    features, first = _numbers(rows["features"]), _numbers(rows["first"])
+    model = fit_noisy_or([(features[i].reshape(-1, 2), first[i]) for i in order], rows["toxic"].to_numpy()[order])
+    del rows, features, first
+    pa.default_memory_pool().release_unused()  # the driver has more to do than to keep the words
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: NoisyOr, cut: float = 0.3) -> DataFrame:
