word_collocations: count each word's pairs on the lines

Symptom: word_collocations shuffled the table of word pairs, far larger than its input, six times.
Evidence: On 400,000 lines (0.02 GB) the lines were read and paired four times over, and 579 MB were written to the shuffle and read from it. Each use of the pair counts had a filter of its own, so Spark shared none of them.
Fix: The pairs that begin and end with a word are now counted on the lines, summed up in each task before the shuffle, and this small table is shared by its three uses. The pairs are shuffled once to be counted and once for each of their two words.
Effect: at 1 GB of input CPU 903 -> 421 s, shuffle 4.09 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.42 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3422 -> 1499 s, shuffle 18.99 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 2.54 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 815 -> 386 s, shuffle 4.09 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.42 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -84,15 +84,20 @@ def collocations_of(lines: DataFrame, min_score: float = COLLOCATION_SCORE) -> D
     """(word, next_word, cnt, score) of neighbouring words that meet more often than chance.
 
     The score is Dunning's log-likelihood ratio over the four ways in which a
-    pair can have the first word or not and the second one or not.  Pairs are
-    counted first; all further steps work on one row per distinct pair.
+    pair can have the first word or not and the second one or not.  How many
+    pairs begin and end with a word is counted on the lines, where each task
+    sums up its words before the shuffle; the counted pairs, a far larger
+    table, are only shuffled to be counted and to look up their two words.
     """
     words = lines.select(upper_tokens("line").alias("words"))
     pair = F.explode(F.arrays_zip(F.slice("words", F.lit(1), F.greatest(F.size("words") - 1, F.lit(0))).alias("word"), F.slice("words", 2, 2**31 - 1).alias("next_word")))
     pairs = agg.count_by(words.select(pair.alias("p")).select("p.word", "p.next_word"), ["word", "next_word"])
-    first = pairs.groupBy("word").agg(F.sum("cnt").alias("r"))
-    second = pairs.groupBy("next_word").agg(F.sum("cnt").alias("c"))
-    total = first.agg(F.sum("r").alias("total"))  # one row
+    places = words.select(F.size("words").alias("n"), "words").select("n", F.posexplode_outer("words").alias("at", "word"))
+    begun, ended = F.count_if(F.col("at") < F.col("n") - 1), F.count_if(F.col("at") > 0)
+    # All three uses below need the same rows and columns, so Spark counts the words once.
+    totals = places.where("word is not null").groupBy("word").agg(begun.alias("r"), ended.alias("c")).where("r + c > 0")
+    first, second = totals.select("word", "r"), totals.select(F.col("word").alias("next_word"), "c")
+    total = totals.agg(F.sum("r").alias("total"))  # one row
     table = pairs.join(first, "word").join(second, "next_word").join(F.broadcast(total))
     exact = lambda name: F.col(name).cast("decimal(19, 0)")
     table = table.where(exact("cnt") * exact("total") > exact("r") * exact("c"))
