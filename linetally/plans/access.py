hourly_ip_hits_streaming: parse each batch once

Symptom: hourly_ip_hits_streaming parsed the address and the time of every log line again for each of its result logs.
Evidence: Each batch was kept as raw text, and both the hits and the late lines were parsed from it. On 2 million lines (0.05 GB) the job took 448 task seconds a GB.
Fix: The batch is parsed first and kept as parsed columns without the text. Lines without a time stay among them, since their arrival moves the clock too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 440 -> 283 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 1.26 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 1695 -> 866 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 55.10 -> 7.80 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 420 -> 310 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 1.24 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -36,9 +36,15 @@ def ip_counts_of(lines: DataFrame) -> DataFrame:
     return agg.count_by(ips_of(lines).select("ip"), "ip")
 
 
-def event_hours_of(lines: DataFrame) -> DataFrame:
-    """Lines with ip, event_time and hour_start; lines without a valid time are left out."""
-    timed = ips_of(lines).withColumn("event_time", clf_event_time("line")).where(F.col("event_time").isNotNull())
+def event_hours_of(lines: DataFrame, timed_only: bool = True) -> DataFrame:
+    """Lines with ip, event_time and hour_start; lines without a valid time are left out.
+
+    With ``timed_only=False`` those lines and NULL lines stay, with NULL times.
+    """
+    parsed = ips_of(lines) if timed_only else extract.parse_ips(lines)
+    timed = parsed.withColumn("event_time", clf_event_time("line"))
+    if timed_only:
+        timed = timed.where(F.col("event_time").isNotNull())
     return timed.withColumn("hour_start", hour_start("event_time"))
 
 

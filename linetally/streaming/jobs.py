@@ -177,14 +177,15 @@ def run_hourly_ip_hits(lines: DataFrame, folders: StreamFolders, lateness_hours:
     window = F.make_dt_interval(F.lit(0), F.lit(1 + lateness_hours))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Parsed once for all logs, and kept without the text; the clock also needs the lines without a time.
+        parsed = event_hours_of(batch, timed_only=False).select("file_name", "line_no", "arrived_at", "status", "ip", "event_time", "hour_start").persist()
         try:
-            hours = event_hours_of(batch)
+            hours = extract.well_formed(parsed).where("event_time is not null")
             on_time = hours.where(~is_late(lateness_hours))
             hits_log.write(agg.count_by(on_time, ["ip", "hour_start"], alias="hits"), batch_id)
             late = hours.where(is_late(lateness_hours)).select("file_name", "line_no", "ip", "event_time", "arrived_at")
             late_log.write(late, batch_id)
-            clock_log.write(batch.agg(F.max("arrived_at").alias("max_arrived_at")), batch_id)
+            clock_log.write(parsed.agg(F.max("arrived_at").alias("max_arrived_at")), batch_id)
             if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
                 # In order of the hours, so that closing one reads little of the snapshot.
                 hits_log.compact(lambda frame: add_view(frame, ["ip", "hour_start"], "hits").orderBy("hour_start", "ip"), HOURLY_SCHEMA, batch_id)
@@ -196,7 +197,7 @@ def run_hourly_ip_hits(lines: DataFrame, folders: StreamFolders, lateness_hours:
             hits = hits_log.read(HOURLY_SCHEMA, up_to=batch_id).where(closing)
             final_log.write(add_view(hits, ["ip", "hour_start"], "hits"), batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     writer = lines.writeStream.foreachBatch(update)
     return _finish([_start(writer, f"{folders.checkpoint}/hits", continuous)], continuous)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -106,6 +107,31 @@ def test_hourly_stream_separates_late_lines(spark, scratch):
     assert not diff(final.collect(), closed)
 
 
+def test_hourly_stream_parses_each_line_once(spark, scratch, monkeypatch):
+    """What the logs are made from holds parsed columns only; the lines are made up, and the last one is NULL but moves the clock."""
+    from linetally.sources.lines import LINE_SCHEMA
+
+    at = lambda hour: datetime(2026, 11, 1, hour, 30)
+    lines = ["10.0.0.1 - - [01/Nov/2026:01:10:00 +0000] x", "10.0.0.1 - - [01/Nov/2026:01:20:00 +0000] x", "no time", "", " [01/Nov/2026:01:00:00 +0000]", "10.0.0.2 [31/Nov/2026:01:00:00 +0000]"]
+    rows = [("a", i, at(1), line) for i, line in enumerate(lines)] + [("b", 1, at(9), "10.0.0.3 - - [01/Nov/2026:02:00:00 +0000] x"), ("b", 2, at(12), None)]
+    spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing")
+    plans, write = [], jobs.BatchLog.write
+
+    def noted(log, df, batch_id):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0])
+        return write(log, df, batch_id)
+
+    monkeypatch.setattr(jobs.BatchLog, "write", noted)
+    folders = jobs.StreamFolders.under(f"{scratch}/job")
+    jobs.run_hourly_ip_hits(stream_line_folder(spark, f"{scratch}/landing"), folders)
+    assert len(plans) == 4 and not any("regexp_extract" in plan for plan in plans)
+    stored = lambda log: sorted(tuple(row)[:-1] for row in spark.read.parquet(f"{folders.store}/{log}/batches").collect())
+    hour = datetime(2026, 11, 1, 1)
+    assert stored("final") == [("", hour, 1), ("10.0.0.1", hour, 2)]
+    assert [row[:3] for row in stored("late")] == [("b", 1, "10.0.0.3")]
+    assert stored("clock") == [(at(12),)]
+
+
 def test_incremental_merge_counts_each_file_once(spark, scratch):
     lines = read_line_table(spark, os.path.join(tables("odd"), "prose_lines.parquet"))
     files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
@@ -164,8 +190,6 @@ def test_history_merge_counts_each_file_once(spark, scratch):
 
 
 def test_history_merge_sets_malformed_saved_lines_aside(spark, scratch):
-    from datetime import datetime
-
     from linetally.sources.lines import LINE_SCHEMA
     from linetally.streaming.incremental import merge_ip_counts_with_history
 
