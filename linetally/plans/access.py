misspelled_queries: count the queries once

Symptom: misspelled_queries read the search log and counted its queries four times as soon as the log held lines that came twice, so its cost grew faster than the log.
Evidence: dropDuplicates() becomes a different aggregate each time its result is used, so Spark took the four uses of the counts for different tables. A table ten times as large took 1151 task seconds a GB, the small one 199.
Fix: Repeated lines are removed by a plain aggregate, which Spark recognizes and shares. It keeps the same row of each line, also for the other queries that remove repeated lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 471 -> 205 s, shuffle 0.37 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.52 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 137 -> 101 MB; at 6 GB of input CPU 1977 -> 510 s, shuffle 1.90 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 3.11 GB, longest task 53 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 515 -> 206 s, shuffle 0.37 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.52 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 137 -> 101 MB.

@@ -146,7 +146,9 @@ def dedupe_lines_of(lines: DataFrame) -> DataFrame:
     if repeated.count() <= BROADCAST_FILES_LIMIT:
         repeated = F.broadcast(repeated)
     single = lines.join(repeated, "file_name", "left_anti")
-    copies = lines.join(repeated, "file_name", "left_semi").dropDuplicates(keys)
+    # Unlike dropDuplicates(), a plain aggregate is recognized as the same by Spark wherever the result is used again.
+    others = [F.first(name).alias(name) for name in lines.columns if name not in keys]
+    copies = lines.join(repeated, "file_name", "left_semi").groupBy(*keys).agg(*others)
     return single.unionByName(copies).select(*lines.columns)
 
 

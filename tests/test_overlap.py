@@ -13,7 +13,7 @@ import pytest
 from linetally.operators import overlap
 from linetally.operators.overlap import groups_with_all, shared_groups
 from linetally.plans.affinity import also_bought_of, related_queries_of
-from linetally.plans.spelling import corrections_of
+from linetally.plans.spelling import corrections_of, misspelled_queries
 from linetally.plans.suggestions import matching_files_of
 from linetally.sources.lines import LINE_SCHEMA
 
@@ -87,6 +87,16 @@ def test_corrections(spark):
     assert len(found) == len(expected) > 50
 
 
+def test_queries_are_counted_once_when_files_came_twice(spark, scratch):
+    """The log is read for lines that came once and for those that came twice, not again for each use of the counts."""
+    lines = [("a", i, "red shoe") for i in range(12)] + [("b", 1, "red shoo"), ("b", 1, "red shoo"), ("b", 2, "red sho")]
+    rows = [(name, i, ARRIVED, f"10:00:00\tu1\t[{query}]\t1 1\tw") for name, i, query in lines] + [("b", 3, ARRIVED, None)] * 2
+    spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/search_log.parquet")
+    found = misspelled_queries(spark, scratch)
+    assert sorted(map(tuple, found.collect())) == [("red sho", 1, "red shoe", 12), ("red shoo", 1, "red shoe", 12)]
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("FileScan") == 2
+
+
 @pytest.mark.parametrize("compared_items, limit", [(2_000_000, 1_000_000), (9, 0)])
 def test_groups_that_hold_whole_sets(spark, monkeypatch, compared_items, limit):
     monkeypatch.setattr(overlap, "BROADCAST_ITEMS_LIMIT", limit)
