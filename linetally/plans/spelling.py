misspelled_queries: leave out long queries that nothing can correct

Symptom: misspelled_queries spent most of its remaining time on a few very long queries.
Evidence: The index holds each query once without each of its characters, which takes time by the square of its length. On a log of 700,000 lines, 1.4 million index entries came from 23,000 queries, most of them from searches of over 1,000 characters made only once; this step took the longest.
Fix: A correction is at most one character longer or shorter, so queries without a frequent enough one of about their length are left out before the index is built. The lengths are a small table at any data size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 471 -> 205 s, shuffle 0.37 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.52 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 137 -> 101 MB; at 6 GB of input CPU 1977 -> 510 s, shuffle 1.90 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 3.11 GB, longest task 53 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 515 -> 206 s, shuffle 0.37 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.52 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 137 -> 101 MB.

@@ -27,6 +27,17 @@ def _shortened(counts: DataFrame, name: str) -> DataFrame:
         F.col("at").alias(f"{name}_at"), F.substring(query, F.col("at"), F.lit(1)).alias(f"{name}_char"))
 
 
+def _correctable(counts: DataFrame, frequent: DataFrame, more_frequent: int) -> DataFrame:
+    """The queries with a frequent enough one that is at most one character longer or shorter.
+
+    The table of lengths is small at any data size: texts of n different
+    lengths have n * n / 2 characters.
+    """
+    near = F.explode(F.array(*[F.length("query") + by for by in (-1, 0, 1)]))
+    lengths = frequent.select(near.alias("chars"), "cnt").groupBy("chars").agg(F.max("cnt").alias("most"))
+    return counts.join(F.broadcast(lengths), (F.length("query") == F.col("chars")) & (F.col("most") >= F.col("cnt") * more_frequent), "left_semi")
+
+
 def corrections_of(counts: DataFrame, more_frequent: int = MORE_FREQUENT) -> DataFrame:
     """(query, cnt, correction, correction_cnt) from a per-query count table.
 
@@ -34,11 +45,14 @@ def corrections_of(counts: DataFrame, more_frequent: int = MORE_FREQUENT) -> Dat
     replaced, or two neighbours swapped.  Two such queries become equal when
     one character is left out of one or both, so an index of shortened queries
     finds them by an ordinary join; what it finds is compared in full.  The
+    index takes time and space by the square of a query's length, so long
+    queries that no frequent one comes near in length are left out first.  The
     most frequent correction wins, ties by the first in byte order.
     """
     counts = counts.where("query <> ''")
-    wrong = _shortened(counts, "w")
-    right = _shortened(counts.where(F.col("cnt") >= more_frequent), "r")
+    frequent = counts.where(F.col("cnt") >= more_frequent)
+    wrong = _shortened(_correctable(counts, frequent, more_frequent), "w")
+    right = _shortened(frequent, "r")
     one_error = ("w <> r and r_cnt >= w_cnt * {0} and ((w_at = 0) <> (r_at = 0) or "
                  "w_at > 0 and r_at > 0 and (w_at = r_at or abs(w_at - r_at) = 1 and w_char = r_char))").format(more_frequent)
     found = wrong.join(right, "key").where(one_error).select("w", "r", "w_at", "r_at").distinct()

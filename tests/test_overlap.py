@@ -12,6 +12,7 @@ import pytest
 
 from linetally.operators import overlap
 from linetally.operators.overlap import groups_with_all, shared_groups
+from linetally.plans import spelling
 from linetally.plans.affinity import also_bought_of, related_queries_of
 from linetally.plans.spelling import corrections_of, misspelled_queries
 from linetally.plans.suggestions import matching_files_of
@@ -87,6 +88,20 @@ def test_corrections(spark):
     assert len(found) == len(expected) > 50
 
 
+def test_only_queries_near_a_frequent_one_in_length_are_shortened(spark, monkeypatch):
+    indexed, shortened = {}, spelling._shortened
+
+    def noted(counts, name):
+        indexed[name] = {row.query for row in counts.collect()}
+        return shortened(counts, name)
+
+    monkeypatch.setattr(spelling, "_shortened", noted)
+    counts = {"shoe": 30, "sho": 3, "shoes": 2, "shoo": 4, "x" * 900: 1, "漢漢漢漢漢": 1, "é" * 6: 1, "": 5}
+    found = corrections_of(spark.createDataFrame(list(counts.items()), "query string, cnt long")).collect()
+    assert sorted(map(tuple, found)) == [("sho", 3, "shoe", 30), ("shoes", 2, "shoe", 30)]
+    assert indexed == {"w": {"sho", "shoes", "漢漢漢漢漢"}, "r": {"shoe"}}
+
+
 def test_queries_are_counted_once_when_files_came_twice(spark, scratch):
     """The log is read for lines that came once and for those that came twice, not again for each use of the counts."""
     lines = [("a", i, "red shoe") for i in range(12)] + [("b", 1, "red shoo"), ("b", 1, "red shoo"), ("b", 2, "red sho")]
