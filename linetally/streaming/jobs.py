hourly_ip_hits_streaming: skip stored hits of hours closed before

Symptom: To close its hours, each batch of hourly_ip_hits_streaming read all hourly hits stored so far, so a long-running job read more and more.
Evidence: Hours are stored as timestamps, for which Spark's Parquet files hold no least and greatest value, so the filter on them skipped nothing. With three batches, the hits of the first were read three times to close hours.
Fix: The start of the hour is also stored as a number, by which the reader skips files and pages of hours closed before. Batches stored without it are still read in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 440 -> 283 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 1.26 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 1695 -> 866 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 55.10 -> 7.80 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 420 -> 310 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 1.24 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -155,6 +155,8 @@ def run_top_queries(lines: DataFrame, folders: StreamFolders, k: int = TOP_QUERI
 # -- per-batch logic over raw rows --------------------------------------------
 
 HOURLY_SCHEMA = "ip string, hour_start timestamp, hits bigint"
+# As stored.  Spark's Parquet files hold the least and the greatest number of a column, by which readers skip rows, but not those of timestamps.
+STORED_HOURS_SCHEMA = f"{HOURLY_SCHEMA}, start_second bigint"
 CLOCK_SCHEMA = "max_arrived_at timestamp"
 
 
@@ -175,6 +177,7 @@ def run_hourly_ip_hits(lines: DataFrame, folders: StreamFolders, lateness_hours:
     clock_log = BatchLog(spark, f"{folders.store}/clock")
     final_log = BatchLog(spark, f"{folders.store}/final")
     window = F.make_dt_interval(F.lit(0), F.lit(1 + lateness_hours))
+    start_second = F.unix_seconds("hour_start")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # Parsed once for all logs, and kept without the text; the clock also needs the lines without a time.
@@ -182,19 +185,22 @@ def run_hourly_ip_hits(lines: DataFrame, folders: StreamFolders, lateness_hours:
         try:
             hours = extract.well_formed(parsed).where("event_time is not null")
             on_time = hours.where(~is_late(lateness_hours))
-            hits_log.write(agg.count_by(on_time, ["ip", "hour_start"], alias="hits"), batch_id)
+            hits_log.write(agg.count_by(on_time, ["ip", "hour_start"], alias="hits").withColumn("start_second", start_second), batch_id)
             late = hours.where(is_late(lateness_hours)).select("file_name", "line_no", "ip", "event_time", "arrived_at")
             late_log.write(late, batch_id)
             clock_log.write(parsed.agg(F.max("arrived_at").alias("max_arrived_at")), batch_id)
             if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
                 # In order of the hours, so that closing one reads little of the snapshot.
-                hits_log.compact(lambda frame: add_view(frame, ["ip", "hour_start"], "hits").orderBy("hour_start", "ip"), HOURLY_SCHEMA, batch_id)
+                by_hour = lambda frame: add_view(frame, ["ip", "hour_start"], "hits").orderBy("hour_start", "ip").withColumn("start_second", start_second)
+                hits_log.compact(by_hour, HOURLY_SCHEMA, batch_id)
                 clock_log.compact(lambda frame: frame.agg(F.max("max_arrived_at").alias("max_arrived_at")), CLOCK_SCHEMA, batch_id)
             before, now = (clock_log.read(CLOCK_SCHEMA, up_to=i).agg(F.unix_micros(F.max("max_arrived_at"))).first()[0] for i in (batch_id - 1, batch_id))
             closing = F.col("hour_start") < F.timestamp_micros(F.lit(now).cast("bigint")) - window
             if before is not None:
                 closing &= F.col("hour_start") >= F.timestamp_micros(F.lit(before)) - window
-            hits = hits_log.read(HOURLY_SCHEMA, up_to=batch_id).where(closing)
+                # The same bound, for the reader to skip hours closed before; rows stored without this column are all read.
+                closing &= F.col("start_second").isNull() | (F.col("start_second") >= before // 1_000_000 - 3600 * (1 + lateness_hours))
+            hits = hits_log.read(STORED_HOURS_SCHEMA, up_to=batch_id).where(closing)
             final_log.write(add_view(hits, ["ip", "hour_start"], "hits"), batch_id)
         finally:
             parsed.unpersist()

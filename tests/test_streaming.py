@@ -132,6 +132,32 @@ def test_hourly_stream_parses_each_line_once(spark, scratch, monkeypatch):
     assert stored("clock") == [(at(12),)]
 
 
+def test_closing_hours_skips_those_closed_before(spark, scratch, monkeypatch):
+    """Also in a store whose first batches lack the column that rows are skipped by."""
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    landing, folders = f"{scratch}/landing", jobs.StreamFolders.under(f"{scratch}/job")
+    plans, write = [], jobs.BatchLog.write
+    monkeypatch.setattr(jobs.BatchLog, "write", lambda log, df, batch_id: write(log, df.drop("start_second"), batch_id))
+    deliver("access_log", landing, 6, only=[0, 1, 2])
+    jobs.run_hourly_ip_hits(stream_line_folder(spark, landing, max_files_per_trigger=1), folders)
+
+    def noted(log, df, batch_id):
+        if log.root.endswith("/final"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(log, df, batch_id)
+
+    monkeypatch.setattr(jobs.BatchLog, "write", noted)
+    deliver("access_log", landing, 6, only=[3, 4, 5])
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # plans name all filters of a scan
+    try:
+        jobs.run_hourly_ip_hits(stream_line_folder(spark, landing, max_files_per_trigger=1), folders)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    final = spark.read.parquet(f"{folders.store}/final/batches").drop("batch_id")
+    assert not diff(final.collect(), jobs.closed_hours(spark, folders).collect())
+    assert len(plans) == 3 and all("GreaterThanOrEqual(start_second," in plan for plan in plans)
+
+
 def test_incremental_merge_counts_each_file_once(spark, scratch):
     lines = read_line_table(spark, os.path.join(tables("odd"), "prose_lines.parquet"))
     files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
